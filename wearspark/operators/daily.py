@@ -7,10 +7,10 @@ same key, letting the planner reuse one partitioning for the chained joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearspark.functions import clip, round_half_even
+from wearspark.functions import clip, heart_rate_zone, round_half_even
 from wearspark.operators.canonical import ACTIVITY_MINUTE_COLUMNS
 
 HEART_RATE_DAILY_COLUMNS = [
@@ -30,23 +30,70 @@ SCORE_COLUMNS = ["steps_score", "activity_score", "sleep_score", "heart_rate_sco
 SCORED_DAILY_COLUMNS = [c for c in MERGED_COLUMNS if not c.startswith("time_in_")] + SCORE_COLUMNS
 
 
+def interpolated_quantile(lo, hi, position) -> F.Column:
+    """Linear interpolation between the order statistics around ``position`` (NumPy's form).
+
+    ``lo + (hi - lo) * t`` below t = 0.5 and ``hi - (hi - lo) * (1 - t)`` from
+    it, so rounding ties come out exactly as in NumPy and pandas.
+    """
+    t = position - F.floor(position)
+    d = hi - lo
+    return F.when(t >= 0.5, hi - d * (1 - t)).otherwise(lo + d * t)
+
+
+def value_histogram(samples: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., value, c, cum, n): count per distinct value with running and total counts per key.
+
+    Distinct bpm values are bounded (a few hundred), so after the first
+    map-side combined aggregation a key's rows are few however many samples
+    it had; the window then sorts only those.
+    """
+    counts = samples.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*keys)
+    return counts.select(
+        "*",
+        F.sum("c").over(w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("c").over(w).alias("n"),
+    )
+
+
+def quantile_from_histogram(q: float) -> list:
+    """Aggregates over ``value_histogram`` rows giving the exact interpolated q-quantile."""
+    pos = F.lit(q) * (F.col("n") - 1)
+    k = F.floor(pos)
+    return [
+        F.min(F.when(F.col("cum") > k, F.col("value"))).alias("_lo"),
+        F.min(F.when(F.col("cum") > k + 1, F.col("value"))).alias("_hi"),
+        F.first(pos).alias("_pos"),
+    ]
+
+
 def heart_rate_daily(samples: DataFrame) -> DataFrame:
     """Per (id, date): mean, min, max, resting rate (exact 5th percentile), counts in four zones, samples.
 
-    ``percentile`` keeps a count per distinct bpm value, which is bounded by the
-    few hundred possible readings, and it combines map-side like the counts.
+    Two-phase: samples are first counted per distinct bpm value, then every
+    statistic (the percentile included) comes from those counts.
     """
-    z = F.col("zone")
-    return samples.groupBy("id", "date").agg(
-        round_half_even(F.avg("value"), 1).alias("avg_heart_rate"),
+    hist = value_histogram(samples.select("id", "date", "value"), ["id", "date"])
+    z = heart_rate_zone(F.col("value"))
+    per_day = hist.groupBy("id", "date").agg(
+        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("_avg"),
         F.min("value").alias("min_heart_rate"),
         F.max("value").alias("max_heart_rate"),
-        round_half_even(F.percentile("value", 0.05), 1).alias("resting_heart_rate"),
-        F.count_if(z == "Rest").alias("time_in_rest_zone"),
-        F.count_if(z == "Fat Burn").alias("time_in_fat_burn_zone"),
-        F.count_if(z == "Cardio").alias("time_in_cardio_zone"),
-        F.count_if(z == "Peak").alias("time_in_peak_zone"),
-        F.count("value").alias("measurements"),
+        *quantile_from_histogram(0.05),
+        F.sum(F.when(z == "Rest", F.col("c")).otherwise(0)).alias("time_in_rest_zone"),
+        F.sum(F.when(z == "Fat Burn", F.col("c")).otherwise(0)).alias("time_in_fat_burn_zone"),
+        F.sum(F.when(z == "Cardio", F.col("c")).otherwise(0)).alias("time_in_cardio_zone"),
+        F.sum(F.when(z == "Peak", F.col("c")).otherwise(0)).alias("time_in_peak_zone"),
+        F.sum("c").alias("measurements"),
+    )
+    return per_day.select(
+        "id", "date",
+        round_half_even("_avg", 1).alias("avg_heart_rate"),
+        "min_heart_rate", "max_heart_rate",
+        round_half_even(interpolated_quantile(F.col("_lo"), F.coalesce("_hi", "_lo"), F.col("_pos")), 1).alias("resting_heart_rate"),
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ["time_in_rest_zone", "time_in_fat_burn_zone", "time_in_cardio_zone", "time_in_peak_zone", "measurements"]],
     )
 
 

@@ -82,6 +82,11 @@ def heart_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).hr_daily
 
 
+def scored_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored daily table, computed without writing anything."""
+    return _data(spark, data_dir).scored
+
+
 def merge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity days joined with sleep, the day's last weigh-in and heart rate."""
     return _data(spark, data_dir).merged
@@ -220,12 +225,6 @@ def daily_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaching.daily_insights(d.merged_scored, d.activity)
 
 
-def goals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current goal document after applying saved edits."""
-    d = _data(spark, data_dir)
-    return goal_docs.goals_upsert(d.raw("goal_files"), d.raw("goal_edits"))
-
-
 def resolve_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six usable goals for every known user."""
     d = _data(spark, data_dir)
@@ -440,3 +439,14 @@ def calorie_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calorie_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.calorie_feature_importance(_data(spark, data_dir).activity)
+
+
+# ---- streaming ---------------------------------------------------------------------
+
+def heart_rate_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily heart-rate summary maintained by a restartable stream over the sample files."""
+    from wearspark.plans.ingest import default_output_root
+    from wearspark.streaming.heart_rate import run_heart_rate_daily_stream
+
+    root = state_dir or default_output_root(spark, data_dir, "heart-rate-stream")
+    return run_heart_rate_daily_stream(spark, data_dir, root)

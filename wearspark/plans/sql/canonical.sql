@@ -27,16 +27,16 @@ raw_parts AS (
 ts_lookup AS (
     SELECT raw,
         CAST(CASE
-            WHEN is_us THEN CASE WHEN CAST(us.hh AS INT) BETWEEN 1 AND 12 THEN
-                try(make_timestamp(CAST(us.yy AS BIGINT), CAST(us.mo AS BIGINT), CAST(us.dd AS BIGINT),
-                    CAST(us.hh AS BIGINT) % 12 + CASE WHEN upper(us.ap) = 'PM' THEN 12 ELSE 0 END,
-                    CAST(us.mi AS BIGINT), CAST(us.ss AS DOUBLE))) END
-            WHEN is_usd THEN try(make_timestamp(CAST(usd.yy AS BIGINT), CAST(usd.mo AS BIGINT),
-                    CAST(usd.dd AS BIGINT), 0, 0, 0.0))
-            WHEN is_iso THEN CASE WHEN coalesce(CAST(nullif(iso.hh, '') AS INT), 0) BETWEEN 0 AND 23 THEN
-                try(make_timestamp(CAST(iso.yy AS BIGINT), CAST(iso.mo AS BIGINT), CAST(iso.dd AS BIGINT),
-                    coalesce(CAST(nullif(iso.hh, '') AS BIGINT), 0), coalesce(CAST(nullif(iso.mi, '') AS BIGINT), 0),
-                    coalesce(CAST(nullif(iso.ss, '') AS DOUBLE), 0.0))) END
+            WHEN is_us THEN CASE WHEN TRY_CAST(us.hh AS INT) BETWEEN 1 AND 12 THEN
+                try(make_timestamp(TRY_CAST(us.yy AS BIGINT), TRY_CAST(us.mo AS BIGINT), TRY_CAST(us.dd AS BIGINT),
+                    TRY_CAST(us.hh AS BIGINT) % 12 + CASE WHEN upper(us.ap) = 'PM' THEN 12 ELSE 0 END,
+                    TRY_CAST(us.mi AS BIGINT), TRY_CAST(us.ss AS DOUBLE))) END
+            WHEN is_usd THEN try(make_timestamp(TRY_CAST(usd.yy AS BIGINT), TRY_CAST(usd.mo AS BIGINT),
+                    TRY_CAST(usd.dd AS BIGINT), 0, 0, 0.0))
+            WHEN is_iso THEN CASE WHEN coalesce(TRY_CAST(nullif(iso.hh, '') AS INT), 0) BETWEEN 0 AND 23 THEN
+                try(make_timestamp(TRY_CAST(iso.yy AS BIGINT), TRY_CAST(iso.mo AS BIGINT), TRY_CAST(iso.dd AS BIGINT),
+                    coalesce(TRY_CAST(nullif(iso.hh, '') AS BIGINT), 0), coalesce(TRY_CAST(nullif(iso.mi, '') AS BIGINT), 0),
+                    coalesce(TRY_CAST(nullif(iso.ss, '') AS DOUBLE), 0.0))) END
         END AS TIMESTAMP) AS parsed
     FROM raw_parts
 ),
@@ -128,7 +128,10 @@ hr_daily AS (
     SELECT id, "date",
         round_even(avg(value) * 10, 0) / 10 AS avg_heart_rate,
         min(value) AS min_heart_rate, max(value) AS max_heart_rate,
-        round_even(quantile_cont(value, 0.05) * 10, 0) / 10 AS resting_heart_rate,
+        round_even((
+            CASE WHEN (0.05::DOUBLE * (count(value) - 1) - floor(0.05::DOUBLE * (count(value) - 1))) >= 0.5
+                THEN list_sort(list(value))[CAST(ceil(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1] - (list_sort(list(value))[CAST(ceil(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1] - list_sort(list(value))[CAST(floor(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1]) * (1 - (0.05::DOUBLE * (count(value) - 1) - floor(0.05::DOUBLE * (count(value) - 1))))
+                ELSE list_sort(list(value))[CAST(floor(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1] + (list_sort(list(value))[CAST(ceil(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1] - list_sort(list(value))[CAST(floor(0.05::DOUBLE * (count(value) - 1)) AS BIGINT) + 1]) * (0.05::DOUBLE * (count(value) - 1) - floor(0.05::DOUBLE * (count(value) - 1))) END) * 10, 0) / 10 AS resting_heart_rate,
         count(*) FILTER (WHERE zone = 'Rest') AS time_in_rest_zone,
         count(*) FILTER (WHERE zone = 'Fat Burn') AS time_in_fat_burn_zone,
         count(*) FILTER (WHERE zone = 'Cardio') AS time_in_cardio_zone,
