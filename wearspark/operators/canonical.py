@@ -33,6 +33,13 @@ ACTIVITY_MINUTE_COLUMNS = [
     "sedentary_minutes",
 ]
 
+# Whether a group's parsed time is valid, decided inside the de-duplicating
+# aggregate.  A plain filter on the parsed column would be pushed down to the
+# scan and parse every row twice (once in the filter, once in the projection);
+# a filter on this aggregate output stays above the aggregate.
+def parsed_flag(column: str) -> F.Column:
+    return F.max(F.col(column).isNotNull()).alias("_parsed")
+
 ACTIVITY_COLUMNS = [
     "id", "date", "steps", "total_distance", *ACTIVITY_MINUTE_COLUMNS, "calories",
     "active_ratio", "intensity_ratio", "export_name",
@@ -128,8 +135,11 @@ def heart_rate_zones(heart_rate_seconds: DataFrame) -> DataFrame:
     """
     samples = (
         with_parsed_time(heart_rate_seconds, "time", "_t").select("id", F.col("_t").alias("time"), "value")
-        .where(F.col("time").isNotNull() & F.col("value").isNotNull())
-        .distinct()
+        .where(F.col("value").isNotNull())
+        .groupBy("id", "time", "value")
+        .agg(parsed_flag("time"))
+        .where("_parsed")
+        .drop("_parsed")
     )
     return samples.select(
         "id", "time", "value",
@@ -182,11 +192,12 @@ def canonical_hourly(hourly: DataFrame, value_columns: list[str]) -> DataFrame:
     """One row per (id, parsed activity_hour): newest archive first, then greatest values."""
     parsed = with_parsed_time(hourly, "activity_hour", "_t").select(
         "id", F.col("_t").alias("activity_hour"), *value_columns, "export_name"
-    ).where(F.col("activity_hour").isNotNull())
+    )
     order = ["export_name", *value_columns]
     best = (
         parsed.groupBy("id", "activity_hour")
-        .agg(latest_struct(order, []).alias("w"))
+        .agg(latest_struct(order, []).alias("w"), parsed_flag("activity_hour"))
+        .where("_parsed")
         .select("id", "activity_hour", *[f"w.{c}" for c in value_columns], "w.export_name")
     )
     return best.select(
