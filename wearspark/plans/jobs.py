@@ -450,3 +450,10 @@ def heart_rate_daily_stream(spark: SparkSession, data_dir: str, state_dir: str |
 
     root = state_dir or default_output_root(spark, data_dir, "heart-rate-stream")
     return run_heart_rate_daily_stream(spark, data_dir, root)
+
+
+def similar_users_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most similar other users of every user by correlation of standardised activity profiles."""
+    from wearspark.operators.similarity import similar_users_topk as topk
+
+    return topk(stats.standardize_features(_data(spark, data_dir).activity), k)
