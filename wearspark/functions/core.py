@@ -78,18 +78,14 @@ def month_name(date_col) -> Column:
 
 
 # Raw time formats accepted, each matched against the whole trimmed value:
+#   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss and yyyy-MM-dd (read with Spark's cast)
 #   M/d/yyyy h:mm:ss a   (month, day and 12-hour hour with or without a leading
 #                         zero; AM/PM in any case; 12 AM is midnight)
 #   M/d/yyyy
-#   yyyy-MM-dd HH:mm:ss
-#   yyyy-MM-ddTHH:mm:ss
-#   yyyy-MM-dd
-RAW_TIME_FORMATS = [
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2})?$"
+US_TIME_FORMATS = [
     (r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AaPp][Mm]$", "M/d/yyyy h:mm:ss a"),
     (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
 ]
 _WHITESPACE = " \t\r\n"
 
@@ -97,19 +93,19 @@ _WHITESPACE = " \t\r\n"
 def parse_raw_time(raw) -> Column:
     """Parse one raw export time string into ``timestamp_ntz``; NULL if it matches no format.
 
-    Each value is judged on its own: the regular expression picks the format
-    and Spark's strict datetime parser rejects impossible dates and times, so
-    one instant written in two styles parses to the same timestamp.  The
-    expression is deliberately small: the optimizer copies it into pushed-down
-    filters, and a large tree would make every copy expensive to compile.
-    Needs a UTC session time zone (the parser goes through a zoned timestamp).
+    Each value is judged on its own: a regular expression picks the format,
+    then Spark's string cast (ISO forms) or its strict datetime parser (US
+    forms) reads it and rejects impossible dates and times, so one instant
+    written in two styles parses to the same timestamp.  The expression is
+    deliberately small: the optimizer may copy it into pushed-down filters,
+    and a large tree would make every copy expensive to compile.  Needs a UTC
+    session time zone (the US parser goes through a zoned timestamp).
     """
     s = F.trim(col_(raw), F.lit(_WHITESPACE))
-    expr = None
-    for pattern, fmt in RAW_TIME_FORMATS:
-        parsed = F.try_to_timestamp(s, F.lit(fmt))
-        expr = F.when(s.rlike(pattern), parsed) if expr is None else expr.when(s.rlike(pattern), parsed)
-    return expr.cast("timestamp_ntz")
+    expr = F.when(s.rlike(ISO_TIME), s.try_cast("timestamp_ntz"))
+    for pattern, fmt in US_TIME_FORMATS:
+        expr = expr.when(s.rlike(pattern), F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz"))
+    return expr
 
 
 def with_parsed_time(df, raw: str, out: str):
