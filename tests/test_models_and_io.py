@@ -182,3 +182,12 @@ def test_reports_have_one_schema_and_respect_the_filter(spark, sf001, job):
     some = getattr(reports, job)(spark, sf001, start_date="2025-04-01", end_date="2025-04-07")
     dated = some.where(F.col("date").isNotNull())
     assert dated.where((F.col("date") < "2025-04-01") | (F.col("date") > "2025-04-07")).count() == 0
+
+
+def test_standardised_profiles_match_numpy(spark, sf01):
+    days = jobs.activity_features(spark, sf01).toPandas()
+    means = days.groupby("id")[stats.STANDARD_FEATURES].mean()
+    expected = (means - means.mean()) / means.std(ddof=0)
+    got = jobs.standardize_features(spark, sf01).toPandas().set_index("id").sort_index()
+    for m in stats.STANDARD_FEATURES:
+        assert np.allclose(got[f"z_{m}"].to_numpy(), expected.sort_index()[m].to_numpy(), equal_nan=True)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearspark.functions import DAY_NAMES, day_name, guarded_corr, round_half_even, weekday
+from wearspark.functions import day_name, guarded_corr, round_half_even, weekday
 
 SLEEP_METRICS = [
     "steps", "very_active_minutes", "fairly_active_minutes", "lightly_active_minutes",
@@ -274,26 +274,22 @@ STANDARD_FEATURES = [
 def standardize_features(days: DataFrame) -> DataFrame:
     """Per-user means of the seven activity metrics, z-scored across users with the population std.
 
-    The across-user statistics are one aggregate row, attached to every user
-    with a broadcast hash join on a constant key (the broadcast side is a
-    single row by construction).
+    The across-user mean and std of each metric are one aggregate row (14
+    numbers, whatever the population); like a fitted scaler they are taken to
+    the driver and applied as constants, so scoring users needs no join.
     """
     means = days.groupBy("id").agg(*[F.avg(m).alias(m) for m in STANDARD_FEATURES])
-    stats = means.agg(
+    fitted = means.agg(
         *[F.avg(m).alias(f"mu_{m}") for m in STANDARD_FEATURES],
         *[F.stddev_pop(m).alias(f"sd_{m}") for m in STANDARD_FEATURES],
-    ).withColumn("_k", F.lit(0))
-    j = means.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k")
-    return j.select(
-        "id",
-        *[
-            F.when(F.col(m).isNull(), F.lit(None))
-            .when(F.col(f"sd_{m}") == 0, F.lit(0.0))
-            .otherwise((F.col(m) - F.col(f"mu_{m}")) / F.col(f"sd_{m}")).alias(f"z_{m}")
-            for m in STANDARD_FEATURES
-        ],
-    )
+    ).first()
 
+    def z(m: str) -> F.Column:
+        mu, sd = fitted[f"mu_{m}"], fitted[f"sd_{m}"]
+        if mu is None:
+            return F.lit(None).cast("double")
+        if not sd:
+            return F.when(F.col(m).isNotNull(), F.lit(0.0))
+        return (F.col(m) - F.lit(float(mu))) / F.lit(float(sd))
 
-def weekday_names() -> list[str]:
-    return list(DAY_NAMES)
+    return means.select("id", *[z(m).alias(f"z_{m}") for m in STANDARD_FEATURES])
