@@ -191,3 +191,33 @@ def test_standardised_profiles_match_numpy(spark, sf01):
     got = jobs.standardize_features(spark, sf01).toPandas().set_index("id").sort_index()
     for m in stats.STANDARD_FEATURES:
         assert np.allclose(got[f"z_{m}"].to_numpy(), expected.sort_index()[m].to_numpy(), equal_nan=True)
+
+
+def test_export_tree_reads_every_folder_by_header(spark, sf001, tmp_path):
+    from wearspark.sources.export_tree import read_export_tree
+    from wearspark.sources.tables import read_export
+
+    root = tmp_path / "exports"
+    source = read_export(spark, sf001, "daily_activity")
+    # CamelCase headers as the tracker writes them; the rows are copies of the sample table.
+    camel = source.select(
+        F.col("id").alias("Id"), F.col("activity_date").alias("ActivityDate"),
+        F.col("total_steps").alias("TotalSteps"), F.col("steps").alias("Steps"),
+        F.col("total_distance").alias("TotalDistance"),
+        F.col("very_active_minutes").alias("VeryActiveMinutes"),
+        F.col("fairly_active_minutes").alias("FairlyActiveMinutes"),
+        F.col("lightly_active_minutes").alias("LightlyActiveMinutes"),
+        F.col("sedentary_minutes").alias("SedentaryMinutes"), F.col("calories").alias("Calories"),
+        "export_name")
+    for name in ["archive_a", "nested/archive_b"]:
+        part = camel.where(F.col("export_name") == "archive_2025-04-06") if name == "archive_a" else \
+            camel.where(F.col("export_name") != "archive_2025-04-06")
+        folder = root / name
+        part.drop("export_name").coalesce(1).write.option("header", True).csv(str(folder / "tmp"))
+        written = next((folder / "tmp").glob("part-*.csv"))
+        written.rename(folder / "dailyActivity_merged.csv")
+    back = read_export_tree(spark, str(root), "daily_activity")
+    assert back.count() == source.count()
+    assert {r.export_name for r in back.select("export_name").distinct().collect()} == {"archive_a", "nested/archive_b"}
+    cols = [c for c in back.columns if c != "export_name"]
+    assert back.select(cols).exceptAll(source.select(cols)).count() == 0
