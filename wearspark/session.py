@@ -8,9 +8,7 @@ as in tests) is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,18 +52,6 @@ def work_dir(spark: SparkSession) -> str:
     return configured
 
 
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the work folder for one run of a job."""
-    base = work_dir(spark)
-    return _join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def _join(base: str, *parts: str) -> str:
-    if "://" in base:
-        return "/".join([base.rstrip("/"), *parts])
-    return os.path.join(base, *parts)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system it names (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
