@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wearspark.functions.core import with_parsed_time
-from wearspark.operators import canonical
+from wearspark.operators import canonical, daily
 from wearspark.plans.catalog import ExportData
 from wearspark.session import work_dir
 from wearspark.sources import goals as goal_docs
@@ -56,26 +56,35 @@ def unparsed_counts(d: ExportData) -> dict[str, int]:
     return counts
 
 
-def processed_tables(d: ExportData) -> dict[str, DataFrame]:
-    """The nine processed tables of one export folder."""
-    tables = {
-        "activity_features": d.activity,
-        "sleep_features": d.nights,
-        "heart_rate_zones": d.samples,
-        "weight_features": d.weigh_ins,
-        "heart_rate_daily": d.hr_daily,
-        DAILY_TABLE: d.scored,
-    }
-    for name in HOURLY_TABLES:
-        tables[name] = d.hourly(name)
-    return tables
+PROCESSED_TABLES = ["activity_features", "sleep_features", "heart_rate_zones", "weight_features",
+                    "heart_rate_daily", DAILY_TABLE, *HOURLY_TABLES]
 
 
 def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and commit all processed tables; return the scored daily table as written."""
+    """Build and commit all processed tables; return the scored daily table as written.
+
+    Tables are written in dependency order and each later table is built
+    from the ones already written, so every step (the heart-rate parse above
+    all) runs once and no plan carries the whole ingest lineage.
+    """
     root = out_dir or default_output_root(spark, data_dir)
     d = ExportData(spark, data_dir)
-    version = processed.write_version(spark, root, processed_tables(d), stats=unparsed_counts(d))
+    version = processed.new_version_id()
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = processed.version_path(root, version, name)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    activity = write("activity_features", d.activity)
+    nights = write("sleep_features", d.nights)
+    samples = write("heart_rate_zones", d.samples)
+    weigh_ins = write("weight_features", d.weigh_ins)
+    hr_daily = write("heart_rate_daily", daily.heart_rate_daily(samples))
+    write(DAILY_TABLE, daily.scored_daily(daily.merge_daily(activity, nights, weigh_ins, hr_daily)))
+    for name in HOURLY_TABLES:
+        write(name, d.hourly(name))
+    processed.commit(spark, root, version, PROCESSED_TABLES, unparsed_counts(d))
     return processed.read_table(spark, root, version, DAILY_TABLE)
 
 
