@@ -221,3 +221,39 @@ def test_export_tree_reads_every_folder_by_header(spark, sf001, tmp_path):
     assert {r.export_name for r in back.select("export_name").distinct().collect()} == {"archive_a", "nested/archive_b"}
     cols = [c for c in back.columns if c != "export_name"]
     assert back.select(cols).exceptAll(source.select(cols)).count() == 0
+
+
+def test_stream_counts_late_and_restyled_samples_once_across_restarts(spark, tmp_path):
+    from wearspark.operators import canonical, daily
+    from wearspark.sources.tables import RAW_SCHEMAS
+    from wearspark.streaming.heart_rate import run_heart_rate_daily_stream
+
+    schema = RAW_SCHEMAS["heart_rate_seconds"]
+    source = tmp_path / "samples"
+    state = str(tmp_path / "state")
+    # Made-up samples: the second file is a late backlog for an earlier day plus a repeat of an
+    # existing sample written in the other time style.
+    first = [(1, "2025-03-05 10:00:00", 70, "a"), (1, "2025-03-05 10:00:05", 72, "a"), (2, "2025-03-05 09:00:00", 90, "a")]
+    second = [(1, "3/5/2025 10:00:05 AM", 72, "b"), (1, "2025-03-01 08:00:00", 55, "b"), (2, "2025-03-05 09:00:01", 95, "b")]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(source / "f1"))
+    next((source / "f1").glob("part-*.parquet")).rename(source / "heart_rate_seconds_1.parquet")
+    after_first = run_heart_rate_daily_stream(spark, str(source), state)
+    assert {(r.id, r.measurements) for r in after_first.collect()} == {(1, 2), (2, 1)}
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(str(source / "f2"))
+    next((source / "f2").glob("part-*.parquet")).rename(source / "heart_rate_seconds_2.parquet")
+    after_second = run_heart_rate_daily_stream(spark, str(source), state)
+    again = run_heart_rate_daily_stream(spark, str(source), state)
+    batch = daily.heart_rate_daily(canonical.heart_rate_zones(spark.createDataFrame(first + second, schema)))
+    for a, b in [(after_second, batch), (batch, after_second), (again, batch), (batch, again)]:
+        assert a.exceptAll(b).count() == 0
+    got = {(r.id, str(r.date)): r.measurements for r in after_second.collect()}
+    assert got == {(1, "2025-03-05"): 2, (1, "2025-03-01"): 1, (2, "2025-03-05"): 2}
+
+
+def test_ordered_outputs_keep_their_order(spark, sf001):
+    users = [r.id for r in jobs.all_users(spark, sf001).collect()]
+    assert users == sorted(users)
+    by_day = [(r.id, r.weekday) for r in jobs.sleep_by_weekday(spark, sf001).collect()]
+    assert by_day == sorted(by_day)
+    intraday = [(r.id, r.time, r.value) for r in jobs.heart_rate_intraday(spark, sf001).collect()]
+    assert intraday == sorted(intraday)
