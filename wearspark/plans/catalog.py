@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wearspark.operators import canonical, daily
-from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, RAW_SCHEMAS, read_export
+from wearspark.functions import parse_raw_time
+from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, RAW_SCHEMAS, RAW_TIME_COLUMNS, read_export
 
 
 # Tables whose per-row work (time parsing) dominates; see ``spread_small_scan``.
@@ -37,10 +39,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 class ExportData:
     """Raw export tables under ``data_dir`` and the canonical tables derived from them."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", count_unparsed: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
+        self.count_unparsed = count_unparsed
+        self.unparsed: dict[str, Observation] = {}
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -50,6 +54,11 @@ class ExportData:
             df = read_export(self.spark, self.data_dir, name, self.fmt)
             if name in SAMPLE_TABLES:
                 df = spread_small_scan(df)
+            if self.count_unparsed and name in RAW_TIME_COLUMNS:
+                # counted while the first job that reads the table runs; no extra pass
+                obs = Observation(f"unparsed_{name}")
+                df = df.observe(obs, F.count_if(parse_raw_time(RAW_TIME_COLUMNS[name]).isNull()).alias("rows"))
+                self.unparsed[name] = obs
             self._raw[name] = df
         return self._raw[name]
 

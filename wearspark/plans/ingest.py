@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearspark.functions.core import with_parsed_time
 from wearspark.operators import canonical, daily
 from wearspark.plans.catalog import ExportData
 from wearspark.session import work_dir
@@ -47,15 +46,6 @@ def default_output_root(spark: SparkSession, data_dir: str, purpose: str = "proc
     return "/".join([work_dir(spark).rstrip("/"), f"wearspark-{purpose}-{tag.hexdigest()[:12]}"])
 
 
-def unparsed_counts(d: ExportData) -> dict[str, int]:
-    """Rows per export table whose raw time does not parse (only the time column is read)."""
-    counts = {}
-    for table, col in RAW_TIME_COLUMNS.items():
-        parsed = with_parsed_time(d.raw(table).select(col), col, "_t")
-        counts[table] = int(parsed.agg(F.count_if(F.col("_t").isNull())).first()[0])
-    return counts
-
-
 PROCESSED_TABLES = ["activity_features", "sleep_features", "heart_rate_zones", "weight_features",
                     "heart_rate_daily", DAILY_TABLE, *HOURLY_TABLES]
 
@@ -68,7 +58,7 @@ def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     all) runs once and no plan carries the whole ingest lineage.
     """
     root = out_dir or default_output_root(spark, data_dir)
-    d = ExportData(spark, data_dir)
+    d = ExportData(spark, data_dir, count_unparsed=True)
     version = processed.new_version_id()
 
     def write(name: str, df: DataFrame) -> DataFrame:
@@ -84,7 +74,8 @@ def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     write(DAILY_TABLE, daily.scored_daily(daily.merge_daily(activity, nights, weigh_ins, hr_daily)))
     for name in HOURLY_TABLES:
         write(name, d.hourly(name))
-    processed.commit(spark, root, version, PROCESSED_TABLES, unparsed_counts(d))
+    unparsed = {name: int(obs.get["rows"]) for name, obs in d.unparsed.items()}
+    processed.commit(spark, root, version, PROCESSED_TABLES, unparsed)
     return processed.read_table(spark, root, version, DAILY_TABLE)
 
 
