@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import byte_pairs, packing, token_files
+from wearspark.llm import byte_pairs, packing, page_text, private_data, text_quality, token_files
 from wearspark.session import work_dir
 
 
@@ -45,3 +45,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in training sequences of 2,048 tokens that mirror the mixture of sources."""
     pieces = packing.pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = page_text.extract(table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    docs = private_data.find_private_data(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda x: x["kind"].isin(*private_data.BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return docs.select(
+        "doc_id", *map(count, private_data.BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def text_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out of training to measure it."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = text_quality.train(docs, table(spark, folder, "labels").where(~held_out))
+    return text_quality.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
