@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import byte_pairs, packing, page_text, private_data, text_quality, token_files
+from wearspark.llm import byte_pairs, packing, page_text, private_data, repeated_passages, text_quality, token_files
 from wearspark.session import work_dir
 
 
@@ -76,3 +76,9 @@ def text_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = text_quality.train(docs, table(spark, folder, "labels").where(~held_out))
     return text_quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and what was removed."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).withColumn("n_removed", F.size("removed"))
