@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import byte_pairs, packing, page_text, private_data, repeated_passages, text_quality, token_files
+from wearspark.llm import byte_pairs, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files
 from wearspark.session import work_dir
 
 
@@ -82,3 +82,8 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one has, and what was removed."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(docs).withColumn("n_removed", F.size("removed"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share 90 percent of their three-word shingles, for every document."""
+    return similar_texts.similar_texts(table(spark, folder, "documents"), size=3, threshold="0.9")
