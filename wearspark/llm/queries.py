@@ -12,7 +12,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.llm import byte_pairs, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files
+from wearspark.llm import (
+    byte_pairs, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files, vector_groups,
+    vector_search,
+)
 from wearspark.session import work_dir
 
 
@@ -87,3 +90,13 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of documents that share 90 percent of their three-word shingles, for every document."""
     return similar_texts.similar_texts(table(spark, folder, "documents"), size=3, threshold="0.9")
+
+
+def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return vector_groups.vector_groups(table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth id, searched among all."""
+    return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
