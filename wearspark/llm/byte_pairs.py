@@ -14,12 +14,12 @@ import hashlib
 import heapq
 
 import numpy as np
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from wearspark.llm.chunks import ChunkEncoder, worker_encoder
+from wearspark.llm.batches import add_column, remembered
+from wearspark.llm.chunks import ChunkEncoder
 
 #: How texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -186,12 +186,10 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids
     key = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
     table = docs.sparkSession.sparkContext.broadcast(PairTable(ranks))
 
-    @F.pandas_udf("binary")
-    def to_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(worker_encoder(key, lambda: piece_encoder(table.value)).encode(texts), dtype=object)
+    def to_ids(texts: list[str | None]) -> list[bytes]:
+        return remembered(key, lambda: piece_encoder(table.value)).encode(texts)
 
-    # marked so that plans which use the ids twice don't encode twice
-    return docs.withColumn(ids, to_ids.asNondeterministic()(F.col(text)))
+    return add_column(docs, text, ids, BinaryType(), to_ids)
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -202,9 +200,8 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "de
         tokens[rank] = token
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.pandas_udf("binary")
-    def to_bytes(values: pd.Series) -> pd.Series:
+    def to_bytes(values: list[bytes | None]) -> list[bytes]:
         of = shared.value
-        return pd.Series([b"".join([of[i] for i in np.frombuffer(v or b"", dtype="<u4").tolist()]) for v in values], dtype=object)
+        return [b"".join([of[i] for i in np.frombuffer(v or b"", dtype="<u4").tolist()]) for v in values]
 
-    return encoded.withColumn(out, to_bytes(F.col(ids)))
+    return add_column(encoded, ids, out, BinaryType(), to_bytes)

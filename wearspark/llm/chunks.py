@@ -1,9 +1,10 @@
 """Remembered encodings of the space-separated chunks of texts.
 
 Byte-pair tokenizers split a text before they merge anything, and they always
-split in front of a single space between two visible characters.  A text can
-therefore be encoded chunk by chunk, and since most chunks of a corpus repeat,
-each Python worker encodes a chunk once and looks it up afterwards.
+split in front of a single space between two visible characters, and between a
+letter or digit and the marks after it.  A text can therefore be encoded chunk by
+chunk, and since most chunks of a corpus repeat, each Python worker encodes a chunk
+once and looks it up afterwards.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Callable, Iterable
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: White space other than the space itself.
 _OTHER_SPACES = [chr(c) for c in range(0x3001) if chr(c).isspace() and c != 32]
+_MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 #: Longer chunks rarely repeat and would fill the memory of the worker.
 _KEEP_CHARS = 48
 
@@ -31,9 +33,10 @@ class ChunkEncoder:
     ``spaced`` a chunk keeps the space in front of it; without, spaces carry no ids.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, limit: int = 400_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, limit: int = 150_000):
         self.encode_new, self.spaced, self.limit = encode_new, spaced, limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _keys(self, text: str) -> list[str]:
         """The chunks of a text; the first is marked by a line feed, which no later chunk starts with."""
@@ -41,10 +44,23 @@ class ChunkEncoder:
         keys[0] = "\n" + keys[0]
         return keys
 
-    def _learn(self, missing: list[str]) -> dict[str, bytes]:
+    def _learn(self, missing: set[str]) -> dict[str, bytes]:
+        """Ids of chunks not known yet; those with marks at the end are put together from both parts."""
+        new = {k: self.older[k] for k in missing & self.older.keys()}
+        missing = missing - new.keys()
+        cores = {k: core for k in missing if (core := k.rstrip(_MARKS)) != k and core[-1:].isalnum()}
+        known, older = self.known, self.older
+        ends = {k[len(core):] for k, core in cores.items()}
+        encode = [k for k in {*missing, *cores.values()} - cores.keys() if k not in known and k not in older]
         space = " " if self.spaced else ""
-        texts = [k[1:] if k[0] == "\n" else space + k for k in missing]
-        return dict(zip(missing, self.encode_new(texts), strict=True))
+        texts = [k[1:] if k[0] == "\n" else space + k for k in encode]
+        ids = list(self.encode_new([*texts, *ends]))
+        new.update(zip(encode, ids))
+        end_ids = dict(zip(ends, ids[len(texts):], strict=True))
+        for k, core in cores.items():
+            front = next(ids[core] for ids in (new, known, older) if core in ids)
+            new[k] = front + end_ids[k[len(core):]]
+        return new
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as bytes; a null text is an empty one."""
@@ -59,10 +75,10 @@ class ChunkEncoder:
 
     def _encode_group(self, group: list[list[str]]) -> list[bytes]:
         if len(self.known) > self.limit:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         missing = set().union(*group).difference(self.known) if group else set()
         known = self.known
-        new = self._learn(list(missing))
+        new = self._learn(missing)
         long = {k: v for k, v in new.items() if len(k) > _KEEP_CHARS}
         for k in long:
             del new[k]
@@ -71,13 +87,3 @@ class ChunkEncoder:
             return [b"".join([known[k] for k in keys]) for keys in group]
         return [b"".join([known[k] if len(k) <= _KEEP_CHARS else long[k] for k in keys]) for keys in group]
 
-
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def worker_encoder(key: str, build: Callable[[], ChunkEncoder]) -> ChunkEncoder:
-    """The encoder of this Python worker for a vocabulary, built on first use."""
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = build()
-    return _ENCODERS[key]

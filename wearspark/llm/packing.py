@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearspark.llm.batches import small_batches
 from wearspark.llm.token_streams import part_starts, token_stream, written
 
 
@@ -104,7 +105,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence: int = 2048
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queues, starts, phases = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             found: list[tuple] = []
             ids, bounds = batch["ids"].flatten().to_numpy(), batch["ids"].offsets.to_numpy()
             bounds = bounds - bounds[0]

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from wearspark.llm.batches import add_column
 from wearspark.llm.example_pages import EXAMPLE_PAGES
 
 #: Elements whose content is never text of the page.
@@ -180,8 +179,4 @@ def extract(pages: DataFrame, html: str = "html", text: str = "text", examples:
     """
     tree = train(examples)
 
-    @F.pandas_udf(StringType())
-    def to_text(values: pd.Series) -> pd.Series:
-        return values.map(lambda page: main_text(page, tree))
-
-    return pages.withColumn(text, to_text.asNondeterministic()(F.col(html)))
+    return add_column(pages, html, text, StringType(), lambda values: [main_text(page, tree) for page in values])

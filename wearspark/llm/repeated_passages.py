@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from wearspark.llm.batches import small_batches
 from wearspark.llm.words import hash_runs, read_words
 
 #: A word ends a unit if no hash within so many words is lower.
@@ -89,7 +90,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_by", pa.int64())]))
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, removed = [], []
             for text, hit in zip(batch["text"].to_pylist(), batch["hits"].to_pylist(), strict=True):
                 spans = repeated_runs(read_units(text), {h["at"]: h["kept_by"] for h in hit}, min_words) if hit else []

@@ -9,15 +9,16 @@ to the scaled vectors by dual coordinate descent.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from wearspark.llm.batches import add_column, remembered
+
 #: N-grams are hashed to this many features.
 FEATURES = 1 << 18
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
@@ -39,7 +40,7 @@ class _Words(dict):
     """Hashes of a word (upper 32 bits) and of its shape (lower), remembered per worker."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         found = zlib.crc32(word.lower().strip(_MARKS).encode()) << 32 | zlib.crc32(_shape(word).encode())
         if len(word) < 64:
@@ -47,13 +48,11 @@ class _Words(dict):
         return found
 
 
-_WORDS = _Words()
-
 
 def text_features(text: str | None) -> np.ndarray:
     """The distinct features of a text; none for null and empty ones."""
     words = (text or "").split()
-    both = np.fromiter(map(_WORDS.__getitem__, words), dtype=np.uint64, count=len(words))
+    both = np.fromiter(map(remembered("word hashes", _Words).__getitem__, words), dtype=np.uint64, count=len(words))
     word, shape = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     shape[1:] += (word[1:] == word[:-1]).astype(np.uint64) << np.uint64(33)
     one = (shape + np.uint64(1)) * _MIX
@@ -85,25 +84,29 @@ class QualityModel:
 
 def log_count_ratios(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Log of each feature's smoothed share of label 1 texts over its share of label 0 texts."""
-    def share(of: Iterable[np.ndarray]) -> np.ndarray:
-        counts = np.bincount(np.concatenate([np.zeros(0, dtype=np.int32), *of]), minlength=FEATURES) + 1.0
-        return counts / counts.sum()
+    counts = np.ones((2, FEATURES))
+    for row, label in zip(rows, labels, strict=True):
+        counts[int(label), row] += 1  # a row names each feature once
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    return np.log(shares[1] / shares[0])
 
-    return np.log(share(r for r, y in zip(rows, labels, strict=True) if y) / share(r for r, y in zip(rows, labels, strict=True) if not y))
 
+def fit_hinge(rows: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: np.ndarray, passes: int = 12) -> tuple[np.ndarray, float]:
+    """Weights and bias of a linear hinge-loss model by dual coordinate descent.
 
-def fit_hinge(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, cost: np.ndarray, passes: int = 12) -> tuple[np.ndarray, float]:
-    """Weights and bias of a linear hinge-loss model by dual coordinate descent over sparse rows."""
+    Each row stands for its features' ratios, scaled to length 1.
+    """
     weights, bias, dual = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
     order = np.random.default_rng(0)
-    sizes = [float(v @ v) + 1.0 for v in values]
     for _ in range(passes):
         for i in order.permutation(len(rows)):
-            gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
-            new = min(max(dual[i] - gradient / sizes[i], 0.0), cost[i])
+            values = ratios[rows[i]]
+            values /= np.sqrt(values @ values) or 1.0
+            gradient = signs[i] * (weights[rows[i]] @ values + bias) - 1
+            new = min(max(dual[i] - gradient / (values @ values + 1), 0.0), cost[i])
             if new != dual[i]:
                 step = (new - dual[i]) * signs[i]
-                weights[rows[i]] += step * values[i]
+                weights[rows[i]] += step * values
                 bias += step
                 dual[i] = new
     return weights, bias
@@ -131,13 +134,12 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0) -> Qualit
         zero = np.zeros(FEATURES)
         return QualityModel(zero, zero, 0.0, 1.0, 0.0 if not len(labels) else 30.0 if labels[0] else -30.0)
     ratios = log_count_ratios(rows, labels)
-    values = [r / (np.sqrt(r @ r) or 1.0) for r in (ratios[f] for f in rows)]
     part = np.arange(len(rows)) % 5 != 0
     if len({*labels[part]}) < 2 or len({*labels[~part]}) < 2:
         part[:] = True
     balance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) * cost
     chosen = np.flatnonzero(part)
-    weights, bias = fit_hinge([rows[i] for i in chosen], [values[i] for i in chosen], np.where(labels, 1.0, -1.0)[chosen], balance[chosen])
+    weights, bias = fit_hinge([rows[i] for i in chosen], ratios, np.where(labels, 1.0, -1.0)[chosen], balance[chosen])
     model = QualityModel(weights * ratios, ratios, bias, 1.0, 0.0)
     test = np.flatnonzero(~part) if not part.all() else chosen
     model.slope, model.offset = fit_probability(np.array([model.margin(rows[i]) for i in test]), labels[test])
@@ -153,16 +155,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows:
     sample = once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     features = F.pandas_udf(lambda texts: texts.map(text_features), ArrayType(IntegerType()))
     # at most most_rows pairs of numbers
-    found = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "y", features("text").alias("f")).orderBy("doc_id", "f").toPandas()
-    return fit([np.asarray(f, dtype=np.int32) for f in found["f"]], found["y"].to_numpy() == 1)
+    found = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "y", F.xxhash64("text").alias("version"), features("text").alias("f")).toArrow()
+    order = pc.sort_indices(found, [("doc_id", "ascending"), ("version", "ascending")]).to_pylist()
+    rows = [row.values.to_numpy() for column in found["f"].chunks for row in column]  # views, not copies
+    return fit([rows[i] for i in order], found["y"].to_numpy()[order] == 1)
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", out: str = "score") -> DataFrame:
     """Add the probability of label 1 for every text, null and empty ones included."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(DoubleType())
-    def to_score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.score(text_features(t))).astype(float)
-
-    return docs.withColumn(out, to_score.asNondeterministic()(F.col(text)))
+    return add_column(docs, text, out, DoubleType(), lambda texts: [shared.value.score(text_features(t)) for t in texts])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearspark.llm.chunks import ChunkEncoder, worker_encoder
+from wearspark.llm.batches import remembered, small_batches
+from wearspark.llm.chunks import ChunkEncoder
 from wearspark.session import work_dir
 
 
@@ -40,7 +42,7 @@ def _library_encoder(definition: str) -> ChunkEncoder:
 
     def encode_new(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     return ChunkEncoder(encode_new, spaced=encode_new([" a"]) != encode_new(["a"]))
 
@@ -61,10 +63,10 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, queue: str |
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = worker_encoder(key, lambda: _library_encoder(shared.value))
+        encoder = remembered(key, lambda: _library_encoder(shared.value))
         end = np.array([end_id], dtype="<u4").tobytes()
         last, total = None, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
             sizes = np.array([len(x) // 4 for x in ids], dtype=np.int32)
             before = []
