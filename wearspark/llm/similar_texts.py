@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from wearspark.llm.components import connected_components
 from wearspark.llm.token_streams import written
@@ -242,10 +242,21 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
     clusters = _clusters(docs, size, limit)
     members = (sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
                .join(clusters.withColumnRenamed("node", "key"), "key"))
-    pieces = members.groupBy("root").agg(F.ceil(F.sum("n") / CLUSTER_SHINGLES).cast("int").alias("pieces"))
-    dealt = members.join(pieces, "root").withColumn("piece", F.pmod(F.xxhash64("key"), "pieces").cast("int"))
+
+    @F.pandas_udf(IntegerType())
+    def size_class(sizes: pd.Series) -> pd.Series:
+        parts = Parts(limit)
+        return sizes.map(parts.size_class)
+
+    # a set meets those of its own size class and of the next one, never the whole cluster
+    blocks = members.withColumn("own", size_class("n")).withColumn("block", F.explode(F.array("own", F.col("own") - 1)))
+    pieces = blocks.groupBy("root", "block").agg(F.ceil(F.sum("n") / CLUSTER_SHINGLES).cast("int").alias("pieces"),
+                                                 F.count("*").alias("sets"), F.min(F.col("own") - F.col("block")).alias("least"))
+    # blocks of one set, or of the larger sets alone, have nothing to add
+    dealt = blocks.join(pieces.where("sets > 1 and least = 0").drop("sets", "least"), ["root", "block"]).withColumn(
+        "piece", F.pmod(F.xxhash64("key"), "pieces").cast("int"))
     tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
-        "doc_id", "root", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+        "doc_id", "root", "block", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
     texts = docs.select("doc_id", "text").where("text is not null").join(tasks, "doc_id")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -253,7 +264,7 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
         keys = list(found)
         return pd.DataFrame([(keys[a], keys[b]) for a, b in link_sets(list(found.values()), limit)], columns=["a", "b"]).astype("int64")
 
-    links = texts.select("root", "low", "high", "text").groupBy("root", "low", "high").applyInPandas(compare, "a long, b long")
+    links = texts.drop("doc_id").groupBy("root", "block", "low", "high").applyInPandas(compare, "a long, b long")
     joined = sets.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = joined.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return joined.join(least, "root", "left").select(
