@@ -87,7 +87,7 @@ def ranked_sleep_drivers(same_day: DataFrame, lagged: DataFrame) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(w))
 
 
-def weekday_extremes(days: DataFrame, nights_by_weekday: DataFrame) -> DataFrame:
+def weekday_extremes(days: DataFrame, nights: DataFrame, nights_by_weekday: DataFrame) -> DataFrame:
     """Per user, weekday names with the most and fewest mean steps and most and least mean sleep.
 
     Ties go to the lowest weekday number: the maximum is taken over
@@ -107,7 +107,7 @@ def weekday_extremes(days: DataFrame, nights_by_weekday: DataFrame) -> DataFrame
              F.min(F.struct(F.col("avg_hours_asleep").alias("m"), F.col("weekday").alias("wd"))).alias("lo"))
         .select("id", day_name(-F.col("hi.k")).alias("most_sleep_day"), day_name("lo.wd").alias("least_sleep_day"))
     )
-    users = days.select("id").unionByName(nights_by_weekday.select("id")).distinct()
+    users = days.select("id").unionByName(nights.select("id")).distinct()
     return (
         users.join(steps, "id", "left").join(sleep, "id", "left")
         .select("id", "most_steps_day", "fewest_steps_day", "most_sleep_day", "least_sleep_day")

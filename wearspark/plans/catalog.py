@@ -17,25 +17,6 @@ from wearspark.functions import parse_raw_time
 from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, RAW_SCHEMAS, RAW_TIME_COLUMNS, read_export
 
 
-# Tables whose per-row work (time parsing) dominates; see ``spread_small_scan``.
-SAMPLE_TABLES = {"heart_rate_seconds"}
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    A large export stored as one file with few row groups is read by only a
-    few tasks, and the per-row parsing then runs on those few cores.  When the
-    scan already has at least as many splits as there are cores (the normal
-    case for large inputs made of many files) the plan is left unchanged, so
-    no extra shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class ExportData:
     """Raw export tables under ``data_dir`` and the canonical tables derived from them."""
 
@@ -52,8 +33,6 @@ class ExportData:
             raise ValueError(f"unknown export table: {name}")
         if name not in self._raw:
             df = read_export(self.spark, self.data_dir, name, self.fmt)
-            if name in SAMPLE_TABLES:
-                df = spread_small_scan(df)
             if self.count_unparsed and name in RAW_TIME_COLUMNS:
                 # counted while the first job that reads the table runs; no extra pass
                 obs = Observation(f"unparsed_{name}")

@@ -348,7 +348,7 @@ def ranked_sleep_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return stats.weekday_extremes(d.activity, sleep.sleep_by_weekday(d.nights))
+    return stats.weekday_extremes(d.activity, d.nights, sleep.sleep_by_weekday(d.nights))
 
 
 # ---- statistics -------------------------------------------------------------------

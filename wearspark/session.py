@@ -2,12 +2,13 @@
 
 Jobs that must cut lineage or keep state write into the folder named by the
 session's ``spark.checkpoint.dir``; on a cluster that is a shared file system
-every executor can reach.  Only when the setting is absent (a local session,
-as in tests) is a private folder created and registered.
+every executor can reach.  Only a local session without the setting, as in tests,
+gets a private folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,17 @@ def build_session(master: str = "local[*]", app_name: str = "wearspark", shuffle
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and stream state.
 
-    Read from ``spark.checkpoint.dir``; set to a new private folder only when unset.
+    Read from ``spark.checkpoint.dir``.  Where that is unset, a session within one
+    process gets a new private folder; on a cluster, whose machines don't share local
+    folders, it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all machines of {master} share")
         configured = tempfile.mkdtemp(prefix="wearspark-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

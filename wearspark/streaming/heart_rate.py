@@ -79,7 +79,7 @@ class DailyHeartRateState:
 def run_heart_rate_daily_stream(spark: SparkSession, source_dir: str, state_root: str,
                                 file_glob: str = "heart_rate_seconds*.parquet",
                                 files_per_batch: int = 1) -> DataFrame:
-    """Process every sample file available under ``source_dir`` and return the current daily summary.
+    """Process every sample file, or folder of part files, available under ``source_dir`` and return the current daily summary.
 
     Runs the stream with an available-now trigger (restartable from its
     checkpoint), then reads the maintained summary.
@@ -87,9 +87,8 @@ def run_heart_rate_daily_stream(spark: SparkSession, source_dir: str, state_root
     state = DailyHeartRateState(spark, state_root)
     stream = (
         spark.readStream.schema(RAW_SCHEMAS["heart_rate_seconds"])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     )
     query = (
         stream.writeStream.foreachBatch(lambda df, batch_id: state.apply_batch(df, batch_id))
