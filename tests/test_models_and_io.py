@@ -111,6 +111,35 @@ def test_top_k_similar_users_matches_brute_force(spark):
         assert np.allclose(rows.similarity, [s for s, _ in expected[:5]])
 
 
+def _z_scores(spark, z):
+    cols = ", ".join(f"z_{m} double" for m in stats.STANDARD_FEATURES)
+    return spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(z)], "id bigint, " + cols)
+
+
+def test_top_k_similar_users_is_exact_with_many_users_and_shared_profiles(spark):
+    rng = np.random.default_rng(11)
+    z = rng.normal(size=(5000, 7))
+    z[3000:4500] = z[0]  # a profile that nearly a third of all users share
+    z[4500:4504] = z[1]
+    got = similar_users_topk(_z_scores(spark, z), k=10, box_profiles=100, box_sample=2000).toPandas()
+    assert (got.groupby("id").size() == 10).all() and got.id.nunique() == 5000
+    assert not (got.id == got.other_id).any() and not got.duplicated(["id", "other_id"]).any()
+    corr = np.corrcoef(z)
+    np.fill_diagonal(corr, -2)
+    tenth = np.sort(corr, axis=1)[:, -10]
+    exact = corr[got.id, got.other_id]
+    assert np.allclose(got.similarity, exact, atol=1e-12)
+    assert (exact >= tenth[got.id] - 1e-12).all()
+
+
+def test_top_k_similar_users_of_few_or_no_users(spark):
+    z = np.random.default_rng(2).normal(size=(4, 7))
+    got = similar_users_topk(_z_scores(spark, z)).toPandas()
+    assert sorted(zip(got.id, got.other_id)) == [(a, b) for a in range(4) for b in range(4) if a != b]
+    assert similar_users_topk(_z_scores(spark, z).where("id < 0")).count() == 0
+    assert similar_users_topk(_z_scores(spark, z).where("id = 1")).count() == 0
+
+
 def test_pooled_percentiles_are_sample_values_within_rank_tolerance(spark, sf01):
     samples = jobs.heart_rate_zones(spark, sf01)
     approx = {r.date: r for r in heart.pooled_heart_rate_percentiles(samples).collect()}

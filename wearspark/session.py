@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +58,15 @@ def work_dir(spark: SparkSession) -> str:
     return configured
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared work folder."""
+    context = df.sparkSession.sparkContext
+    folder = work_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system it names (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
