@@ -252,6 +252,32 @@ def test_export_tree_reads_every_folder_by_header(spark, sf001, tmp_path):
     assert back.select(cols).exceptAll(source.select(cols)).count() == 0
 
 
+def test_csv_files_are_bound_by_their_own_headers_and_feed_the_daily_build(spark, tmp_path, caplog):
+    # Made-up exports: other column order and step header in the second folder, no weight or
+    # heart-rate files, and minute-level sleep without nightly columns.
+    files = {
+        "2025 a/dailyActivity_merged.csv": "Id,ActivityDate,TotalSteps,Calories\n1,3/5/2025,9000,2100\n",
+        "b [new]/x/dailyActivity_merged.csv": "\ufeffId,ActivityDay,Calories,Steps\n1,3/6/2025,2200,8000\n2,3/6/2025,oops,7\n",
+        "2025 a/sleepDay_merged.csv": "Id,SleepDay,TotalSleepRecords,TotalMinutesAsleep,TotalTimeInBed\n"
+                                      "1,3/5/2025 12:00:00 AM,1,400,420\n",
+        "b [new]/x/minuteSleep_merged.csv": "Id,date,value,logId\n1,3/6/2025 2:00:00 AM,1,5\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / "tree" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    built = ingest.build_daily_table(spark, str(tmp_path / "tree"), str(tmp_path / "out"), fmt="tree")
+    got = {(r.id, r.date.day): (r.steps, r.calories, r.total_minutes_asleep, r.weight_kg, r.avg_heart_rate)
+           for r in built.collect()}
+    assert got == {(1, 5): (9000, 2100, 400, None, None), (1, 6): (8000, 2200, None, None, None),
+                   (2, 6): (7, None, None, None, None)}
+    assert "minuteSleep_merged.csv" in caplog.text
+    from wearspark.sources.export_tree import read_export_tree
+
+    raw = read_export_tree(spark, str(tmp_path / "tree"), "daily_activity")
+    assert {r.export_name for r in raw.collect()} == {"2025 a", "b [new]/x"}
+
+
 def test_stream_counts_late_and_restyled_samples_once_across_restarts(spark, tmp_path):
     from wearspark.operators import canonical, daily
     from wearspark.sources.tables import RAW_SCHEMAS

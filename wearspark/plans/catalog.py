@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 from wearspark.operators import canonical, daily
 from wearspark.functions import parse_raw_time
-from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, RAW_SCHEMAS, RAW_TIME_COLUMNS, read_export
+from wearspark.sources import export_tree
+from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, RAW_SCHEMAS, RAW_TIME_COLUMNS, read_export, table_path
 
 
 class ExportData:
-    """Raw export tables under ``data_dir`` and the canonical tables derived from them."""
+    """Raw export tables under ``data_dir`` and the canonical tables derived from them.
+
+    ``fmt`` says how the exports are stored: ``parquet`` (``<table>.parquet``), ``csv``
+    (``<table>.csv``, a file or a folder of files) or ``tree`` (folders of files as a
+    tracker app delivers them).  A table that is absent has no rows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", count_unparsed: bool = False):
         self.spark = spark
@@ -32,8 +38,10 @@ class ExportData:
         if name not in RAW_SCHEMAS:
             raise ValueError(f"unknown export table: {name}")
         if name not in self._raw:
-            df = read_export(self.spark, self.data_dir, name, self.fmt)
-            if self.count_unparsed and name in RAW_TIME_COLUMNS:
+            df = self._read(name)
+            if df is None:
+                df = self.spark.createDataFrame([], RAW_SCHEMAS[name])
+            elif self.count_unparsed and name in RAW_TIME_COLUMNS:
                 # counted while the first job that reads the table runs; no extra pass
                 obs = Observation(f"unparsed_{name}")
                 df = df.observe(obs, F.count_if(parse_raw_time(RAW_TIME_COLUMNS[name]).isNull()).alias("rows"))
@@ -41,6 +49,17 @@ class ExportData:
             self._raw[name] = df
         return self._raw[name]
 
+    def _read(self, name: str) -> DataFrame | None:
+        if self.fmt == "parquet":
+            return read_export(self.spark, self.data_dir, name)
+        if self.fmt == "csv":
+            files = export_tree.headers(self.spark, table_path(self.data_dir, name, "csv"))
+            rows = export_tree.read_by_header(self.spark, files, name)
+            return None if rows is None else rows.drop("_file")
+        if self.fmt == "tree":
+            return export_tree.read_export_tree(self.spark, self.data_dir, name)
+        raise ValueError(f"unsupported export format: {self.fmt}")
+
     @cached_property
     def activity(self) -> DataFrame:
         """Canonical activity days."""

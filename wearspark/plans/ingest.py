@@ -50,15 +50,18 @@ PROCESSED_TABLES = ["activity_features", "sleep_features", "heart_rate_zones", "
                     "heart_rate_daily", DAILY_TABLE, *HOURLY_TABLES]
 
 
-def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      fmt: str = "parquet") -> DataFrame:
     """Build and commit all processed tables; return the scored daily table as written.
 
+    ``fmt`` names the storage of the exports, as in ``ExportData``.
+
     Tables are written in dependency order and each later table is built
     from the ones already written, so every step (the heart-rate parse above
     all) runs once and no plan carries the whole ingest lineage.
     """
     root = out_dir or default_output_root(spark, data_dir)
-    d = ExportData(spark, data_dir, count_unparsed=True)
+    d = ExportData(spark, data_dir, fmt, count_unparsed=True)
     version = processed.new_version_id()
 
     def write(name: str, df: DataFrame) -> DataFrame:

@@ -1,65 +1,136 @@
-"""Reading a tree of CSV export folders as tracker apps deliver them.
+"""CSV export files, each read by its own header.
 
-Each export folder (at any depth) holds ``<kind>_merged.csv`` style files.
-One recursive read per table kind, restricted to that kind's file-name
-pattern, picks up every folder at once; the archive a row came from is the
-folder of its file, taken from the hidden ``_metadata.file_path`` column.
-Headers are matched by name, case-insensitively and ignoring underscores, so
+Tracker apps deliver folders, at any depth, of files such as
+``dailyActivity_merged.csv``.  The columns of a table differ in order and spelling
+between app versions, so files are grouped by header and each group is read with its
+own.  Headers are matched by name, ignoring case, spaces and underscores, so
 ``TotalSteps`` and ``total_steps`` both land in the declared ``total_steps``.
 """
 
 from __future__ import annotations
 
+import csv
+import logging
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearspark.sources.tables import RAW_SCHEMAS
+from wearspark.sources.tables import RAW_SCHEMAS, RAW_TIME_COLUMNS
+
+log = logging.getLogger(__name__)
 
-# File-name pattern of each table kind in an export folder.
+#: File names of each table kind in an export folder; a later one is read only in folders without the earlier.
 EXPORT_FILE_PATTERNS = {
-    "daily_activity": "dailyActivity_merged*.csv",
-    "sleep_log": "sleepDay_merged*.csv",
-    "heart_rate_seconds": "heartrate_seconds_merged*.csv",
-    "weight_log": "weightLogInfo_merged*.csv",
-    "hourly_steps": "hourlySteps_merged*.csv",
-    "hourly_calories": "hourlyCalories_merged*.csv",
-    "hourly_intensities": "hourlyIntensities_merged*.csv",
+    "daily_activity": ["dailyActivity_merged*.csv"],
+    "sleep_log": ["sleepDay_merged*.csv", "minuteSleep_merged*.csv"],
+    "heart_rate_seconds": ["heartrate_seconds_merged*.csv"],
+    "weight_log": ["weightLogInfo_merged*.csv"],
+    "hourly_steps": ["hourlySteps_merged*.csv"],
+    "hourly_calories": ["hourlyCalories_merged*.csv"],
+    "hourly_intensities": ["hourlyIntensities_merged*.csv"],
 }
 
+#: Other names that files use for a declared column.
+OTHER_NAMES = {"activity_date": "activityday"}
+
+#: Columns without which a file is of no use, besides the user's id and the time.
+NEEDED = {"sleep_log": ["total_minutes_asleep"]}
+
+#: A header line: one of its fields is the id column.
+HEADER_LINE = r'(?i)(^|,)[\x{FEFF}"\s]*id["\s]*(,|$)'
+
+
 def _plain(name: str) -> str:
-    return name.replace("_", "").replace(" ", "").lower()
+    return re.sub("[\\s_\ufeff]", "", name).lower()
 
 
-def read_export_tree(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One table kind from every export folder under ``root``, with ``export_name`` set to the file's folder.
+def headers(spark: SparkSession, path: str, pattern: str | None = None) -> dict[str, tuple[str, ...]]:
+    """The header of every CSV file at or under ``path``, by file; files without one are left out with a warning.
 
-    Columns are read as strings by header and converted with ``try_cast`` to
-    the declared types; a declared column no file has is NULL.
+    One line for each file reaches the caller, as in a listing of the files.
     """
-    schema = RAW_SCHEMAS[table]
-    raw = (
-        spark.read.option("header", True).option("recursiveFileLookup", True)
-        .option("pathGlobFilter", EXPORT_FILE_PATTERNS[table]).csv(root)
+    reader = spark.read.option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    try:
+        lines = reader.text(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error.getCondition()):
+            return {}
+        raise
+    is_header = F.col("value").rlike(HEADER_LINE)
+    found = (
+        lines.select(F.col("_metadata.file_path").alias("file"), F.when(is_header, F.col("value")).alias("header"))
+        .groupBy("file").agg(F.min("header").alias("header"))
     )
-    by_plain = {_plain(c): c for c in raw.columns}
-    root_prefix = root.rstrip("/") + "/"
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-    relative = F.regexp_replace(folder, r"^(file:)?" + _escape(_strip_scheme(root_prefix)), "")
-    cols = []
-    for field in schema.fields:
-        if field.name == "export_name":
-            continue
-        source = by_plain.get(_plain(field.name))
-        if field.name == "activity_date" and source is None:
-            source = by_plain.get("activityday")
-        cols.append((F.col(source).try_cast(field.dataType) if source else F.lit(None).cast(field.dataType))
-                    .alias(field.name))
-    return raw.select(*cols, relative.alias("export_name"))
-
-
-def _strip_scheme(path: str) -> str:
-    return path.split(":", 1)[1] if path.startswith("file:") else path
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+    out = {}
+    for row in found.collect():
+        if row.header is None:
+            log.warning("skipped %s: it has no header with an id column", row.file)
+        else:
+            out[unquote(row.file)] = tuple(_plain(name) for name in next(csv.reader([row.header])))
+    return out
+
+
+def read_by_header(spark: SparkSession, files: dict[str, tuple[str, ...]], table: str) -> DataFrame | None:
+    """Rows of the files with the table's declared columns, and ``_file``, the file of each row.
+
+    Cells are converted with ``try_cast``; a column that a file lacks is NULL there.
+    Files without the table's key columns are skipped with a warning.  None if no file is left.
+    """
+    schema = RAW_SCHEMAS[table]
+    needed = [RAW_TIME_COLUMNS.get(table, "id"), *NEEDED.get(table, [])]
+    alike = defaultdict(list)
+    for file, header in files.items():
+        missing = [c for c in needed if _place(header, c) is None]
+        if missing:
+            log.warning("skipped %s: it lacks the columns %s of %s", file, ", ".join(missing), table)
+        else:
+            alike[header].append(file)
+    out = None
+    for header, same in sorted(alike.items()):
+        names = ", ".join(f"c{i} string" for i in range(len(header)))
+        raw = spark.read.option("header", True).schema(names).csv([_literal(file) for file in sorted(same)])
+        columns = []
+        for field in schema.fields:
+            place = _place(header, field.name)
+            value = F.lit(None).cast(field.dataType) if place is None else F.col(f"c{place}").try_cast(field.dataType)
+            columns.append(value.alias(field.name))
+        part = raw.select(*columns, F.col("_metadata.file_path").alias("_file"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def read_export_tree(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """One table kind from every export folder under ``root``, with ``export_name`` set to the file's folder.
+
+    None if no folder has a usable file of that kind.
+    """
+    files: dict[str, tuple[str, ...]] = {}
+    for pattern in EXPORT_FILE_PATTERNS.get(table, []):
+        taken = {file.rpartition("/")[0] for file in files}
+        more = headers(spark, root, pattern)
+        files |= {file: header for file, header in more.items() if file.rpartition("/")[0] not in taken}
+    rows = read_by_header(spark, files, table)
+    if rows is None:
+        return None
+    folder = F.regexp_extract(F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))), r"^(.*)/[^/]*$", 1)
+    inside = re.sub(r"^\w+:/*", "/", root.rstrip("/"))
+    relative = F.regexp_replace(folder, r"^.*?" + re.escape(inside) + "/?", "")
+    return rows.withColumn("export_name", relative).drop("_file")
+
+
+def _place(header: tuple[str, ...], column: str) -> int | None:
+    for name in (_plain(column), OTHER_NAMES.get(column)):
+        if name in header:
+            return header.index(name)
+    return None
+
+
+def _literal(path: str) -> str:
+    """The path with its glob characters escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

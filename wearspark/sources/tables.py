@@ -1,8 +1,8 @@
 """Raw export tables: declared schemas and readers.
 
 Exports are read by column name with declared types, never by position, so an
-export with extra or reordered columns still loads.  Parquet is the default;
-CSV exports are read as strings by header and converted with ``try_cast``.
+export with extra or reordered columns still loads.  CSV exports are read by
+``wearspark.sources.export_tree``.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wearspark.session import path_exists
+
 L, D, S, B, I = T.LongType(), T.DoubleType(), T.StringType(), T.BooleanType(), T.IntegerType()
 
 
@@ -68,27 +69,14 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_export(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export table with its declared schema.
+def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One Parquet export table with its declared schema, or None if the folder lacks it.
 
-    Parquet binds columns by name, so a declared column that an export lacks
-    (for example the older ``steps`` header) reads as NULL.  CSV is read as
-    strings by header and converted with ``try_cast``; unreadable cells give NULL.
+    Columns are bound by name, so a declared column that an export lacks (for
+    example the older ``steps`` header) reads as NULL.
     """
-    schema = RAW_SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-        present = set(raw.columns)
-        return raw.select(
-            *[
-                (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in schema.fields
-            ]
-        )
-    raise ValueError(f"unsupported export format: {fmt}")
+    path = table_path(data_dir, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path) if path_exists(spark, path) else None
 
 
 def union_exports(frames: list[DataFrame]) -> DataFrame:
