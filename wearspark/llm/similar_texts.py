@@ -142,16 +142,14 @@ def _clusters(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     return connected_components(rows.groupBy("bucket").applyInPandas(meet, "a long, b long"))
 
 
-def _root(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
 def link_sets(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets which similar pairs connect.
 
+    Sets are taken by size, each against the smaller ones before it.  The lists of a
+    token lie one after the other in sorted arrays, so a list is skipped to its first
+    set of fitting size.  Sets that are connected already are skipped as well, which
+    leaves few comparisons to each member of a large group of copies.
+
     Distances are Jaccard distances, a metric: with a leader whose distance to both
     sets is known, many pairs are decided without comparing them.
     """
@@ -162,63 +160,81 @@ def link_sets(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, in
     rarity = np.empty(len(counts), dtype=np.int64)
     rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
     once = int((counts == 1).sum())
-    tokens = [np.sort(rarity[names[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    flat = np.concatenate(tokens)
+    flat = np.concatenate([np.sort(rarity[names[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
     t, spread = float(threshold), 1 - float(threshold)
-    parent, links = list(range(len(sets))), []
+
+    # the rarest tokens of each set, of which similar sets share one at least, as lists by token
+    least_shared = -(-threshold.numerator * sizes // threshold.denominator)
+    smallest = np.searchsorted(sizes, least_shared)
+    lengths = sizes - least_shared + 1
+    owners = np.repeat(np.arange(len(sets)), lengths)
+    places = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    tokens = flat[bounds[owners] + places]
+    owners, places, tokens = (x[tokens >= once] for x in (owners, places, tokens))
+    by_token = np.argsort(tokens, kind="stable")
+    members, positions = owners[by_token], places[by_token]
+    entry = np.empty(len(tokens), dtype=np.int64)
+    entry[by_token] = np.arange(len(tokens))
+    start = np.searchsorted(tokens[by_token], tokens)
+    entries = np.searchsorted(owners, np.arange(len(sets) + 1))
+
+    group = np.arange(len(sets))
     leader, distance = np.arange(len(sets)), np.zeros(len(sets))
-    lists: dict[int, tuple[list[int], list[int]]] = {}
+    asked, measured, gap = np.full(len(sets), -1), np.full(len(sets), -1), np.zeros(len(sets))
     marked = np.zeros(len(counts), dtype=bool)
+    links: list[tuple[int, int]] = []
 
     def overlaps(x: int, others: np.ndarray) -> np.ndarray:
-        marked[tokens[x]] = True
-        lengths = sizes[others]
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(bounds[others] - ends + lengths, lengths)
-        found = np.add.reduceat(marked[flat[at]].astype(np.int64), ends - lengths)
-        marked[tokens[x]] = False
+        own = flat[bounds[x]:bounds[x + 1]]
+        marked[own] = True
+        ends = np.cumsum(sizes[others])
+        at = np.arange(ends[-1]) + np.repeat(bounds[others] - ends + sizes[others], sizes[others])
+        found = np.add.reduceat(marked[flat[at]].astype(np.int64), ends - sizes[others])
+        marked[own] = False
         return found
 
-    for x in range(len(sets)):
-        n = int(sizes[x])
-        prefix = tokens[x][:n - -(-threshold.numerator * n // threshold.denominator) + 1]
-        smallest = int(np.searchsorted(sizes, -(-threshold.numerator * n // threshold.denominator)))
-        seen: list[np.ndarray] = []
-        for position, token in enumerate(prefix.tolist()):
-            if token < once:
-                continue
-            members, places = lists.setdefault(token, ([], []))
-            if members and members[-1] >= smallest:
-                block, place = np.array(members), np.array(places)
-                keep = block >= smallest
-                # all that can still be shared from these positions on
-                reach = np.minimum(n - position, sizes[block] - place)
-                seen.append(block[keep & (reach * (1 + t) >= t * (n + sizes[block]) - 1e-9)])
-            members.append(x)
-            places.append(position)
-        if not seen:
-            continue
-        others = np.unique(np.concatenate(seen))
-        if not len(others):
-            continue
-        heads, of = np.unique(leader[others], return_inverse=True)
-        shared = overlaps(x, heads)
-        to_heads = 1 - shared / (n + sizes[heads] - shared)
-        near, far = to_heads[of] + distance[others], np.abs(to_heads[of] - distance[others])
-        linked = near <= spread - 1e-9
-        open_ = ~linked & (far <= spread + 1e-9)
+    def similar(x: int, others: np.ndarray) -> np.ndarray:
+        heads = np.unique(leader[others])
+        new = heads[measured[heads] != x]
+        if len(new):
+            shared = overlaps(x, new)
+            gap[new], measured[new] = 1 - shared / (sizes[x] + sizes[new] - shared), x
+            best = new[np.argmin(gap[new])]
+            if gap[best] <= 2 * spread and (leader[x] == x or gap[best] < distance[x]):
+                leader[x], distance[x] = best, gap[best]
+        to_head = gap[leader[others]]
+        linked = to_head + distance[others] <= spread - 1e-9
+        open_ = ~linked & (np.abs(to_head - distance[others]) <= spread + 1e-9)
         if open_.any():
             rest = others[open_]
             shared = overlaps(x, rest)
-            linked[open_] = threshold.denominator * shared >= threshold.numerator * (n + sizes[rest] - shared)
-        for y in others[linked].tolist():
-            a, b = _root(parent, x), _root(parent, y)
-            if a != b:
-                parent[a] = b
-                links.append((order[x], order[y]))
-        best = int(np.argmin(to_heads))
-        if to_heads[best] <= 2 * spread:
-            leader[x], distance[x] = heads[best], to_heads[best]
+            linked[open_] = threshold.denominator * shared >= threshold.numerator * (sizes[x] + sizes[rest] - shared)
+        return others[linked]
+
+    for x in range(len(sets)):
+        n = sizes[x]
+        for e in range(entries[x], entries[x + 1]):
+            first = start[e] + np.searchsorted(members[start[e]:entry[e]], smallest[x])
+            others = members[first:entry[e]]
+            open_ = (group[others] != group[x]) & (asked[others] != x)
+            if not open_.any():
+                continue
+            others = others[open_]
+            # all that can still be shared from these positions on
+            reach = np.minimum(n - places[e], sizes[others] - positions[first:entry[e]][open_])
+            others = others[reach * (1 + t) >= t * (n + sizes[others]) - 1e-9]
+            asked[others] = x
+            width = 16
+            while len(others):
+                found = similar(x, others[-width:])
+                others, width = others[:-width], 4 * width
+                for other, y in zip(*np.unique(group[found], return_index=True), strict=True):
+                    links.append((order[x], order[found[y]]))
+                    if group[x] == x:
+                        group[x] = other
+                    else:
+                        group[:x + 1][group[:x + 1] == other] = group[x]
+                others = others[group[others] != group[x]]
     return links
 
 
