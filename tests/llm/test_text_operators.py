@@ -110,6 +110,24 @@ def test_a_pasted_passage_stays_in_the_first_document(spark):
     assert out[2].text == rows[1][1][:span.start] + rows[1][1][span.end:]
 
 
+def test_lines_known_from_different_documents_are_no_passage(spark):
+    rng = random.Random(9)
+    line = lambda n=8: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    lines = [line() for _ in range(12)]
+    rows = [*((i, f"{line()}\n{x}\n{line()}") for i, x in enumerate(lines)), (50, "\n".join(lines)), (51, "\n".join(lines[::-1]))]
+    out = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == dict(rows)
+
+
+def test_every_unit_of_a_repeated_run_is_removed(spark):
+    rng = random.Random(10)
+    line = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    passage = "\n".join(line(n) for n in (3, 3, 3, 3, 3, 3, 3, 3, 1, 1, 1))
+    rows = [(1, f"{line(9)}\n{passage}\n{line(9)}"), (2, f"{line(3)}\n{passage}\n{line(3)}")]
+    out = {r.doc_id: r for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[1].text == rows[0][1] and out[2].text == rows[1][1].replace(passage + "\n", "")
+
+
 #: The plain patterns of the base kinds.
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

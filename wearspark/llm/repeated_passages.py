@@ -1,10 +1,10 @@
 """Removal of passages that repeat across documents.
 
 Texts are cut into lines, and lines further after words whose hash is lowest among
-their neighbours, so that a passage pasted into another line gives the same units.
-Units are normalised and hashed, digests are grouped over all documents, and the
-document with the smallest doc_id keeps a repeated unit.  Elsewhere runs of repeated
-units are removed when they are long enough to be a passage.
+their neighbours, so that a passage pasted into another line is cut at the same words.
+The shortest runs of such units that are long enough to be a passage are hashed, and
+digests are grouped over all documents.  The document with the smallest doc_id keeps
+a repeated run; elsewhere the words it covers are removed.
 """
 
 from __future__ import annotations
@@ -26,21 +26,24 @@ NEIGHBOURS = 3
 
 
 @dataclass
-class Units:
-    """Digest, word count, start and end (code points, up to the next unit) of each unit."""
+class Runs:
+    """Digest, start and end (code points, up to the next unit) of each run, in the order of the text."""
 
     digests: np.ndarray
-    words: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
 
-def read_units(text: str | None) -> Units:
+def read_runs(text: str | None, min_words: int) -> Runs:
+    """The runs of units with at least ``min_words`` words that lose them without their first or without their last unit.
+
+    Runs of both sorts together cover every unit of a longer run, wherever it begins and ends.
+    """
     words = read_words(text)
     n = len(words.hashes)
-    if not n:
+    if n < min_words or not n:
         none = np.zeros(0, dtype=np.int64)
-        return Units(none, none, none, none)
+        return Runs(none, none, none)
     top = np.full(NEIGHBOURS, np.iinfo(np.uint64).max, dtype=np.uint64)
     padded = np.concatenate([top, words.hashes, top])
     lowest = np.ones(n, dtype=bool)
@@ -51,21 +54,27 @@ def read_units(text: str | None) -> Units:
     lowest[-1] = True
     last = np.flatnonzero(lowest) + 1
     first = np.concatenate([[0], last[:-1]])
+    units = np.arange(len(last))
+    to, since = np.searchsorted(last, first + min_words), np.searchsorted(first, last - min_words, side="right") - 1
+    begin, end = np.divmod(np.unique(np.concatenate([(units * len(last) + to)[to < len(last)], (since * len(last) + units)[since >= 0]])), len(last))
     points = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
-    starts = points[words.starts[first]]
-    return Units(hash_runs(words.hashes, first, last).view(np.int64), last - first, starts, np.append(starts[1:], points[-1]))
+    bounds = np.append(points[words.starts[first]], points[-1])
+    return Runs(hash_runs(words.hashes, first[begin], last[end]).view(np.int64), bounds[begin], bounds[end + 1])
 
 
-def repeated_runs(units: Units, kept_by: dict[int, int], min_words: int) -> list[tuple[int, int, int]]:
-    """Start, end and keeping document of each run of repeated units with enough words.
+def repeated_spans(runs: Runs, kept_by: dict[int, int]) -> list[tuple[int, int, int]]:
+    """Start, end and keeping document of each stretch of text that repeated runs cover.
 
-    ``kept_by`` has the document that keeps each repeated unit, by the unit's place.
+    ``kept_by`` has the document that keeps each repeated run, by the run's place.
     """
-    repeated = np.zeros(len(units.digests) + 2, dtype=np.int8)
-    repeated[[at + 1 for at in kept_by]] = 1
-    edges = np.flatnonzero(np.diff(repeated))
-    return [(int(units.starts[a]), int(units.ends[b - 1]), kept_by[int(a)])
-            for a, b in zip(edges[::2], edges[1::2], strict=True) if units.words[a:b].sum() >= min_words]
+    spans: list[tuple[int, int, int]] = []
+    for at in sorted(kept_by):
+        start, end = int(runs.starts[at]), int(runs.ends[at])
+        if spans and start <= spans[-1][1]:
+            spans[-1] = (spans[-1][0], max(end, spans[-1][1]), spans[-1][2])
+        else:
+            spans.append((start, end, kept_by[at]))
+    return spans
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
@@ -74,16 +83,16 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     Earlier means a smaller doc_id; repetition inside one document stays.  A passage
     loses the units that lie wholly inside it, so a few words at either end can remain.
     Adds ``removed``: start and end (code points in the original text) of each run, and
-    kept_by, the doc_id that keeps its first unit.  Null texts stay null; documents
+    kept_by, the doc_id that keeps its first run.  Null texts stay null; documents
     without doc_id stay as they are; rows that repeat a doc_id count as one document.  A
     column already named ``removed`` is replaced.
     """
     docs = docs.drop("removed")
-    digests = F.pandas_udf(lambda texts: texts.map(lambda t: read_units(t).digests), ArrayType(LongType()))
-    units = docs.where("doc_id is not null and text is not null").select(
+    digests = F.pandas_udf(lambda texts: texts.map(lambda t: read_runs(t, min_words).digests), ArrayType(LongType()))
+    runs = docs.where("doc_id is not null and text is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(digests("text")).alias("at", "digest"))
-    shared = units.groupBy("digest").agg(F.min("doc_id").alias("kept_by"), F.max("doc_id").alias("last")).where("kept_by < last")
-    hits = units.join(shared.drop("last"), "digest").where("kept_by < doc_id").groupBy("doc_id", "version").agg(
+    shared = runs.groupBy("digest").agg(F.min("doc_id").alias("kept_by"), F.max("doc_id").alias("last")).where("kept_by < last")
+    hits = runs.join(shared.drop("last"), "digest").where("kept_by < doc_id").groupBy("doc_id", "version").agg(
         F.collect_set(F.struct("at", "kept_by")).alias("hits"))
     marked = docs.withColumn("version", F.xxhash64("text")).join(hits, ["doc_id", "version"], "left")
     place, columns = docs.columns.index("text"), docs.columns
@@ -93,7 +102,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         for batch in small_batches(batches):
             texts, removed = [], []
             for text, hit in zip(batch["text"].to_pylist(), batch["hits"].to_pylist(), strict=True):
-                spans = repeated_runs(read_units(text), {h["at"]: h["kept_by"] for h in hit}, min_words) if hit else []
+                spans = repeated_spans(read_runs(text, min_words), {h["at"]: h["kept_by"] for h in hit}) if hit else []
                 bounds = [0, *(x for start, end, _ in spans for x in (start, end)), len(text or "")]
                 texts.append("".join([text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)]) if spans else text)
                 removed.append([{"start": a, "end": b, "kept_by": doc} for a, b, doc in spans])
