@@ -60,6 +60,17 @@ def test_packing_places_each_token_once(docs, shares):
     assert sum(r.length for r in rows if r.doc_id == 8) == next(r.doc_tokens for r in rows if r.doc_id == 8)
 
 
+def test_packing_keeps_a_rare_source_in_large_pieces(spark):
+    rows = [*((i, "common words " * 100, "common") for i in range(200)), (900, "few words " * 150, "rare"), (901, "one", "rarest")]
+    pieces = packing.pack(spark.createDataFrame(rows, DOCS), tokenizer("word_bpe_49k.json"), end_id=1, sequence=64, window=256).collect()
+    places = sorted((r.sequence_id * 64 + r.offset, r.length) for r in pieces)
+    assert [at for at, _ in places] == [0, *np.cumsum([n for _, n in places]).tolist()[:-1]]
+    rare = [r for r in pieces if r.doc_id == 900]
+    assert sum(r.length for r in rare) == rare[0].doc_tokens > 256
+    assert len(rare) <= 2 * (rare[0].doc_tokens // 64 + 1)
+    assert max(r.sequence_id for r in rare) - min(r.sequence_id for r in rare) > 100
+
+
 def test_packing_of_an_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], DOCS), tokenizer("word_bpe_49k.json"), end_id=1).count() == 0
 

@@ -1,10 +1,11 @@
-"""Training sequences whose windows all hold the wanted mixture of sources.
+"""Training sequences whose windows hold the wanted mixture of sources.
 
 Every source is a queue of documents.  In each window a queue earns its share of
-the window's tokens and serves the whole tokens it has earned; the remainder is
-its deficit and carries over to the next window.  What a queue has served after k
-windows is therefore floor(k * earned per window), so any task can place any
-document without knowing the windows before it.  Windows follow each other
+the window's tokens.  It serves them in portions of up to one sequence, so that a rare
+source saves up for many windows instead of giving a few tokens to each.  Queues
+serve their portions at different times, or all rare sources would come at once.
+What a queue has served after k windows is a closed formula, so any task can place
+any document without knowing the windows before it.  Windows follow each other
 without gaps and are cut into sequences of fixed length.
 """
 
@@ -24,22 +25,36 @@ from wearspark.llm.token_streams import part_starts, token_stream, written
 
 @dataclass
 class Phase:
-    """A run of windows in which the same queues take part: each serves ``served`` tokens after its ``start``."""
+    """A run of windows in which the same queues take part: each serves ``served`` tokens after its ``start``, in portions."""
 
     position: int
     windows: int
     start: np.ndarray
     served: np.ndarray
+    portion: int
 
-    def after(self, window: np.ndarray | int) -> np.ndarray:
-        """Tokens each queue has served after so many windows of the phase: floor(window * served / windows)."""
-        whole, rest = np.divmod(self.served, self.windows)
-        return window * whole + window * rest // self.windows
+    def __post_init__(self) -> None:
+        self.portions = np.maximum(1, -(-self.served // self.portion))
+        self.whole, self.rest = np.divmod(self.served, self.portions)
+        # multiples of the golden ratio spread any number of queues evenly
+        self.ahead = (np.arange(1, len(self.served) + 1) * 0.6180339887498949 % 1 * self.windows).astype(np.int64)
 
+    def after(self, window: int) -> np.ndarray:
+        """Tokens each queue has served after so many windows of the phase."""
+        done = (window * self.portions + self.ahead) // self.windows
+        return done * self.whole + np.minimum(done, self.rest)
 
-def plan_phases(totals: np.ndarray, shares: np.ndarray, window: int) -> list[Phase]:
+    def window_of(self, queue: int, token: int) -> int:
+        """The window in which a queue serves a token, counted from the queue's start."""
+        whole, rest = int(self.whole[queue]), int(self.rest[queue])
+        portion = token // (whole + 1) if token < rest * (whole + 1) else (token - rest) // whole
+        return -(-((portion + 1) * self.windows - int(self.ahead[queue])) // int(self.portions[queue])) - 1
+
+
+def plan_phases(totals: np.ndarray, shares: np.ndarray, window: int, portion: int) -> list[Phase]:
     """Windows by queue totals and wanted shares; a queue that runs out leaves the rest to the others."""
     left, phases, position = totals.astype(np.int64).copy(), [], 0
+    earned = np.zeros(len(left))
     while left.any():
         active = np.where(left > 0, shares, 0.0)
         if not active.any():  # only queues without a share are left
@@ -47,9 +62,11 @@ def plan_phases(totals: np.ndarray, shares: np.ndarray, window: int) -> list[Pha
         rate = active / active.sum() * window
         runs_out = np.divide(left, rate, out=np.full(len(left), np.inf), where=rate > 0)
         windows = max(1, int(np.ceil(runs_out.min() - 1e-9)))
-        served = np.where(rate > 0, np.minimum(left, np.rint(rate * windows).astype(np.int64)), 0)
+        earned += rate * windows
+        served = np.minimum(left, (earned // portion).astype(np.int64) * portion)
         served[runs_out <= runs_out.min() * (1 + 1e-12)] = left[runs_out <= runs_out.min() * (1 + 1e-12)]
-        phases.append(Phase(position, windows, totals - left, served))
+        earned -= np.minimum(earned, served)
+        phases.append(Phase(position, windows, totals - left, served, portion))
         position += int(served.sum())
         left = left - served
     return phases
@@ -65,10 +82,7 @@ def place(phases: list[Phase], queue: int, start: int, length: int, sequence: in
     for phase in phases:
         first, served = int(phase.start[queue]), int(phase.served[queue])
         while first <= at < first + served and at < end:
-            # the last window that begins at or before this token
-            k = (at - first) * phase.windows // served
-            while int(phase.after(k + 1)[queue]) <= at - first:
-                k += 1
+            k = phase.window_of(queue, at - first)
             begins, ends = phase.after(k), phase.after(k + 1)
             inside = int((ends - begins)[:queue].sum()) + at - first - int(begins[queue])
             position = phase.position + int(begins.sum()) + inside
@@ -83,8 +97,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence: int = 2048
          source: str = "source", shares: Mapping[str | None, float] | None = None) -> DataFrame:
     """Pack every document into sequences; returns one row for each piece, with its ids.
 
-    Without ``shares`` every window mirrors the corpus: a source's share is its part of
-    all tokens.  With them, sources not named have no share and come last.  Only the
+    Without ``shares`` every window mirrors the corpus, up to a sequence of each source: a
+    source's share is its part of all tokens.  With them, sources not named have no share and come last.  Only the
     last sequence can be short of ``sequence`` tokens.  Null texts count as empty and
     still hold the end id; a null source is a source of its own.  The number of
     sources must stay small enough for one row each in every task.
@@ -101,7 +115,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence: int = 2048
         totals[index[r["queue"]]] += r["n_tokens"]
     wanted = totals.astype(float) if shares is None else np.array([shares.get(n, 0.0) for n in names], dtype=float)
     shared = docs.sparkSession.sparkContext.broadcast(
-        (index, {(r["part"], r["queue"]): r["part_start"] for r in parts}, plan_phases(totals, wanted, window)))
+        (index, {(r["part"], r["queue"]): r["part_start"] for r in parts}, plan_phases(totals, wanted, window, sequence)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queues, starts, phases = shared.value
