@@ -109,6 +109,15 @@ def test_similar_texts_equal_brute_force(spark, size, threshold):
     assert sorted(map(tuple, found.collect())) == brute_force_groups(rows, size, Fraction(threshold))
 
 
+def test_a_near_copy_without_id_connects_others(spark):
+    words = [f"w{i}" for i in range(200)]
+    middle = [*words[:-15], *(f"x{i}" for i in range(15))]
+    last = [*(f"y{i}" for i in range(15)), *middle[15:]]
+    rows = [(1, " ".join(words)), (None, " ".join(middle)), (None, " ".join(middle)), (2, " ".join(last))]
+    found = similar_texts.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 5, "0.8").collect()
+    assert [r.component_id for r in found] == [1] * 4
+
+
 def test_a_pasted_passage_stays_in_the_first_document(spark):
     rng = random.Random(8)
     words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))

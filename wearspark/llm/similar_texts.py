@@ -254,9 +254,11 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
         found = [shingles(t, size) for t in texts]
         return pd.DataFrame({"n": [len(x) for x in found], "key": [set_key(x) for x in found]})
 
-    sets = written(docs.select("doc_id", describe("text").alias("x")).select("doc_id", "x.*"))
+    sets = written(docs.select("doc_id", F.xxhash64("text").alias("version"), describe("text").alias("x")).select("doc_id", "version", "x.*"))
     clusters = _clusters(docs, size, limit)
-    members = (sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"))
+    # one row stands for each set, one with an id if there is any
+    row = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")).alias("row")
+    members = (sets.where("n > 0").groupBy("key").agg(row, F.max("n").alias("n")).select("key", "row.doc_id", "row.version", "n")
                .join(clusters.withColumnRenamed("node", "key"), "key"))
 
     @F.pandas_udf(IntegerType())
@@ -272,15 +274,18 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
     dealt = blocks.join(pieces.where("sets > 1 and least = 0").drop("sets", "least"), ["root", "block"]).withColumn(
         "piece", F.pmod(F.xxhash64("key"), "pieces").cast("int"))
     tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
-        "doc_id", "root", "block", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
-    texts = docs.select("doc_id", "text").where("text is not null").join(tasks, "doc_id")
+        F.col("doc_id").alias("id"), F.col("version").alias("of"), "root", "block", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+    bodies = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").where("text is not null")
+    # equal texts without id would all meet in one task
+    bodies = bodies.where("doc_id is not null").unionByName(bodies.where("doc_id is null").dropDuplicates(["version"]))
+    texts = bodies.join(tasks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = {set_key(x): x for x in (shingles(t, size) for t in group["text"]) if len(x)}
         keys = list(found)
         return pd.DataFrame([(keys[a], keys[b]) for a, b in link_sets(list(found.values()), limit)], columns=["a", "b"]).astype("int64")
 
-    links = texts.drop("doc_id").groupBy("root", "block", "low", "high").applyInPandas(compare, "a long, b long")
+    links = texts.select("text", "root", "block", "low", "high").groupBy("root", "block", "low", "high").applyInPandas(compare, "a long, b long")
     joined = sets.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     least = joined.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return joined.join(least, "root", "left").select(
