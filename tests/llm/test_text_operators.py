@@ -118,6 +118,13 @@ def test_a_near_copy_without_id_connects_others(spark):
     assert [r.component_id for r in found] == [1] * 4
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    copy, other, third = ("".join(f"{c}{i} " for i in range(40)) for c in "abc")
+    rows = [(1, copy), (2, copy), (2, other), (3, third), (3, third), (None, copy), (None, "alone"), (None, "alone"), (4, None), (5, "")]
+    kept = similar_texts.keep_one_of_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, copy), (2, other), (3, third), (None, "alone"), (4, None), (5, "")], key=str)
+
+
 def test_a_pasted_passage_stays_in_the_first_document(spark):
     rng = random.Random(8)
     words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))

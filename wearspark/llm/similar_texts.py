@@ -238,14 +238,8 @@ def link_sets(sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, in
     return links
 
 
-def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8") -> DataFrame:
-    """Groups of texts connected by a Jaccard similarity of at least ``threshold``.
-
-    Sets hold the distinct runs of ``size`` words; a shorter text is one run.  Returns
-    doc_id, n_shingles and component_id, the smallest doc_id that links lead to.  Null
-    and blank texts have no shingles and stay alone.  Rows that repeat a doc_id stay
-    separate rows.  Null ids take part and count as larger than all others.
-    """
+def _grouped(docs: DataFrame, size: int, threshold: float | str) -> DataFrame:
+    """For each row doc_id, version (a hash of the text), n (shingles) and first, the id and version that lead its group."""
     limit = Fraction(str(threshold))
     described = StructType([StructField("n", LongType()), StructField("key", LongType())])
 
@@ -257,8 +251,8 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
     sets = written(docs.select("doc_id", F.xxhash64("text").alias("version"), describe("text").alias("x")).select("doc_id", "version", "x.*"))
     clusters = _clusters(docs, size, limit)
     # one row stands for each set, one with an id if there is any
-    row = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")).alias("row")
-    members = (sets.where("n > 0").groupBy("key").agg(row, F.max("n").alias("n")).select("key", "row.doc_id", "row.version", "n")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version")).alias("first")
+    members = (sets.where("n > 0").groupBy("key").agg(first, F.max("n").alias("n")).select("key", "first.doc_id", "first.version", "n")
                .join(clusters.withColumnRenamed("node", "key"), "key"))
 
     @F.pandas_udf(IntegerType())
@@ -287,6 +281,34 @@ def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8"
 
     links = texts.select("text", "root", "block", "low", "high").groupBy("root", "block", "low", "high").applyInPandas(compare, "a long, b long")
     joined = sets.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    least = joined.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(least, "root", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return joined.join(joined.where("n > 0").groupBy("root").agg(first), "root", "left").select("doc_id", "version", "n", "first")
+
+
+def similar_texts(docs: DataFrame, size: int = 5, threshold: float | str = "0.8") -> DataFrame:
+    """Groups of texts connected by a Jaccard similarity of at least ``threshold``.
+
+    Sets hold the distinct runs of ``size`` words; a shorter text is one run.  Returns
+    doc_id, n_shingles and component_id, the smallest doc_id that links lead to.  Null
+    and blank texts have no shingles and stay alone.  Rows that repeat a doc_id stay
+    separate rows.  Null ids take part and count as larger than all others.
+    """
+    return _grouped(docs, size, threshold).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_one_of_similar(docs: DataFrame, size: int = 5, threshold: float | str = "0.8") -> DataFrame:
+    """The documents without near copies: one row of each group of similar texts, with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so an id with two texts loses only the one
+    that is a copy.  Null and blank texts all stay.
+    """
+    leads = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    rows = written(_grouped(docs, size, threshold).where("n > 0").groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_of")).agg(
+        F.max(leads).alias("leads"), F.count("*").alias("n")).where("not leads or n > 1"))
+    hashed = docs.withColumn("_version", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of"))
+    kept = hashed.join(rows, same, "left_anti")
+    repeated = rows.where("leads")
+    if not repeated.isEmpty():  # equal rows, of which one stays
+        kept = kept.unionByName(hashed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_version"]))
+    return kept.select(*docs.columns)
