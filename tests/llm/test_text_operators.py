@@ -180,6 +180,15 @@ def test_private_data_holds_all_base_spans_and_masks_them(spark):
     assert masked[902] == "[EMAIL] " * 700 and masked[900] is None
 
 
+def test_keys_and_numbers_at_the_end_of_a_sentence_are_candidates(spark):
+    # made-up keys and numbers
+    key, number = "Zx81kQ27vLm40pRt", "123456789"
+    rows = [(f"It is {key}.", {key}), (f"It is {number}. Or {number}- no", {number}), ("k1" * 400, {"k1" * 400}),
+            (f"{number}.5 {number}-x {key}.py", set())]
+    found = private_data.candidates(spark.createDataFrame([(t,) for t, _ in rows], "text string")).collect()
+    assert {r.text: {x.value for x in r.found if x.kind in private_data.ADDED_KINDS} for r in found} == dict(rows)
+
+
 def test_quality_separates_unseen_texts(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice(["the", "of", "river", "stone", "light."]) for _ in range(40))

@@ -27,8 +27,8 @@ BASE_KINDS = {
 }
 #: Kinds that only the classifier can add: values like access keys, and long numbers.
 ADDED_KINDS = {
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[0-9_-]{0,64}[A-Za-z])[A-Za-z0-9_-]{16,512}+(?![A-Za-z0-9_@.-])",
-    "number": r"(?<![0-9.-])[0-9]{9,19}+(?![0-9.-])",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[0-9_-]{0,64}[A-Za-z])[A-Za-z0-9_-]{16,}+(?!@|\.[A-Za-z0-9])",
+    "number": r"(?<![0-9.-])[0-9]{9,19}+(?![0-9]|[.-][A-Za-z0-9])",
 }
 KINDS = {**BASE_KINDS, **ADDED_KINDS}
 #: A text without this character has no match of the kind.
