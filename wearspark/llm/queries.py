@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearspark.llm import (
-    byte_pairs, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files, vector_groups,
-    vector_search,
+    byte_pairs, license_notices, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files,
+    vector_groups, vector_search, whitening,
 )
 from wearspark.session import work_dir
 
@@ -100,3 +100,24 @@ def near_equal_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth id, searched among all."""
     return vector_search.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four strongest components of all, each scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"), components=4)
+
+
+def licence_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document: where phrases stand, their labels and the best match."""
+    found = license_notices.find_notices(table(spark, folder, "documents"))
+    phrases = F.filter("spans", lambda span: span["is_phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda span: span["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda span: span["start"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda span: span["start"])).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda span: span["share"])), F.lit(0.0)).alias("score"))
