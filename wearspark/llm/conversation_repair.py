@@ -103,17 +103,22 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _kept_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The turns of each repaired conversation: where they were (0 if inserted) and the role they are given."""
-    for batch in batches:
-        for at, audit in enumerate(batch["audit"].to_pylist()):
+    for batch in small_batches(batches):
+        rows, positions, places, roles = [], [], [], []
+        for row, audit in enumerate(batch["audit"].to_pylist()):
             letters = np.frombuffer(audit.encode(), dtype="S1")
             stays = letters != b"D"
             number = np.cumsum(stays)[stays]
-            letters, old = letters[stays], np.where(letters == b"I", 0, np.cumsum(letters != b"I"))[stays]
-            from_user = (number - 1 - len(letters) % 2) % 2 == 0  # an odd number of turns begins with the system's
+            from_user = (number - 1 - len(number) % 2) % 2 == 0  # an odd number of turns begins with the system's
+            rows.append(np.full(len(number), row))
+            positions.append(number)
+            places.append(np.where(letters == b"I", 0, np.cumsum(letters != b"I"))[stays])
+            roles.append(np.where(letters[stays] == b"K", None, np.where(from_user, "user", "assistant")))
+        if rows:
             yield pa.record_batch({
-                "conv_id": pa.concat_arrays([batch["conv_id"].slice(at, 1)] * len(letters)) if len(letters) else batch["conv_id"].slice(0, 0),
-                "position": pa.array(number, pa.int64()), "place": pa.array(old, pa.int64()),
-                "new_role": pa.array(np.where(from_user, "user", "assistant").astype(object), pa.string(), mask=letters == b"K"),
+                "conv_id": batch["conv_id"].take(pa.array(np.concatenate(rows))),
+                "position": pa.array(np.concatenate(positions), pa.int64()),
+                "place": pa.array(np.concatenate(places), pa.int64()), "new_role": pa.array(np.concatenate(roles), pa.string()),
             })
 
 
