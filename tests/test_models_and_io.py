@@ -43,7 +43,7 @@ def test_anomalies_per_user_day_on_spark(spark):
         rows += [(user, dt.date(2025, 3, 3), dt.datetime(2025, 3, 3, 8) + dt.timedelta(seconds=5 * i), int(v))
                  for i, v in enumerate(vals)]
     samples = spark.createDataFrame(rows, "id bigint, date date, time timestamp_ntz, value bigint")
-    scored = ml.heart_rate_anomalies(heart.heart_rate_rolling_features(samples))
+    scored = ml.heart_rate_anomalies(samples)
     assert scored.count() == 2 * (301 - 4)
     summary = {r.id: r for r in ml.anomaly_summary(scored).collect()}
     for r in summary.values():

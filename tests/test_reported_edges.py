@@ -35,7 +35,7 @@ def test_rolling_features_count_on_days_of_twenty_samples():
     day = pd.DataFrame({"id": 1, "date": pd.Timestamp("2025-03-03").date(), "time": pd.date_range("2025-03-03", periods=16, freq="s"),
                         "value": range(60, 76), "rolling_mean": np.linspace(60, 70, 16), "rolling_std": 1.0})
     other = day.assign(rolling_mean=[500.0] + [60.0] * 15)
-    scores = [isolation_forest.score_user_day(d, 0.01, 50, 256, 1)["score"] for d in (day, other)]
+    scores = [isolation_forest.score_part_of_day(d.assign(own=True, draw=0), 0.01, 50, 256, 1, 4096)["raw"] for d in (day, other)]
     assert not np.allclose(*scores)
 
 

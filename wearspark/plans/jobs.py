@@ -292,7 +292,7 @@ def heart_rate_intraday(spark: SparkSession, data_dir: str, date=None) -> DataFr
 
 
 def heart_rate_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heart.heart_rate_rolling_features(_data(spark, data_dir).samples)
+    return heart.heart_rate_rolling_features(_data(spark, data_dir).samples).drop("day_rows")
 
 
 def pooled_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +300,7 @@ def pooled_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def heart_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.heart_rate_anomalies(heart.heart_rate_rolling_features(_data(spark, data_dir).samples))
+    return ml.heart_rate_anomalies(_data(spark, data_dir).samples)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ def heart_rate_report(spark: SparkSession, data_dir: str, ids=None, start_date=N
     r = ReportData(spark, data_dir, ids, start_date, end_date)
     intraday = heart.heart_rate_intraday(r.samples).withColumn("date", F.to_date("time")).withColumn(
         "item", F.date_format("time", "HH:mm:ss"))
-    anomalies = ml.heart_rate_anomalies(heart.heart_rate_rolling_features(r.samples)).where("is_anomaly")
+    anomalies = ml.heart_rate_anomalies(r.samples).where("is_anomaly")
     anomalies = anomalies.withColumn("item", F.date_format("time", "HH:mm:ss"))
     return _union([
         long_rows(heart.heart_rate_period_summary(r.hr_daily), "summary",
@@ -203,7 +203,7 @@ def weight_report(spark: SparkSession, data_dir: str, ids=None, start_date=None,
 def anomaly_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Anomalous samples, daily anomaly rates and the five days with the highest rate per user."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    scored = ml.heart_rate_anomalies(heart.heart_rate_rolling_features(r.samples)).persist()
+    scored = ml.heart_rate_anomalies(r.samples).persist()
     summary = ml.anomaly_summary(scored)
     top = ml.top_anomaly_days(summary).withColumn("item", F.format_string("rank %d", F.col("rank")))
     flagged = scored.where("is_anomaly").withColumn("item", F.date_format("time", "HH:mm:ss"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,14 @@ def work_dir(spark: SparkSession) -> str:
     return configured
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once, written to the shared work folder and read back from there."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark).rstrip('/')}/wearspark-table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and kept in the shared work folder."""
     context = df.sparkSession.sparkContext
