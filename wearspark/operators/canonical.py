@@ -81,24 +81,28 @@ def calendar_features(dates: DataFrame) -> DataFrame:
     )
 
 
-def activity_features(daily_activity: DataFrame) -> DataFrame:
-    """Canonical activity days: one row per (id, date) with active and intensity ratios.
+def newest_days(rows: DataFrame) -> DataFrame:
+    """One resolved activity row per (id, date); its results and further rows can be reduced together again.
 
     The newest archive wins; remaining ties go to the greatest steps, then
     calories, distance and the minute columns, NULL lowest.
     """
-    resolved = resolve_columns(daily_activity).where(F.col("date").isNotNull())
     order = [
         "export_name", "steps", "calories", "total_distance",
         "very_active_minutes", "fairly_active_minutes", "lightly_active_minutes", "sedentary_minutes",
     ]
-    best = (
-        resolved.groupBy("id", "date")
-        .agg(latest_struct(order, []).alias("w"))
-        .select("id", "date", "w.*")
-    )
+    return rows.groupBy("id", "date").agg(latest_struct(order, []).alias("w")).select("id", "date", "w.*")
+
+
+def activity_features(daily_activity: DataFrame) -> DataFrame:
+    """Canonical activity days: one row per (id, date) with active and intensity ratios."""
+    return activity_ratios(newest_days(resolve_columns(daily_activity).where(F.col("date").isNotNull())))
+
+
+def activity_ratios(days: DataFrame) -> DataFrame:
+    """Activity days with the share of active minutes and their intensity."""
     active = F.col("lightly_active_minutes") + F.col("fairly_active_minutes") + F.col("very_active_minutes")
-    return best.select(
+    return days.select(
         "id", "date", "steps", "total_distance", *ACTIVITY_MINUTE_COLUMNS, "calories",
         round_half_even(safe_div(active, active + F.col("sedentary_minutes")), 4).alias("active_ratio"),
         round_half_even(
@@ -108,17 +112,30 @@ def activity_features(daily_activity: DataFrame) -> DataFrame:
     )
 
 
-def sleep_features(sleep_log: DataFrame) -> DataFrame:
-    """Canonical nights: one row per (id, date) with efficiency, its percentage and hours."""
-    parsed = with_parsed_time(sleep_log, "sleep_day", "_t").select(
+def parsed_nights(sleep_log: DataFrame) -> DataFrame:
+    """Sleep rows with a readable night."""
+    return with_parsed_time(sleep_log, "sleep_day", "_t").select(
         "id",
         F.to_date("_t").alias("date"),
         "total_sleep_records", "total_minutes_asleep", "total_time_in_bed", "export_name",
     ).where(F.col("date").isNotNull())
+
+
+def newest_nights(rows: DataFrame) -> DataFrame:
+    """One parsed sleep row per (id, date): newest archive first, then greatest values."""
     order = ["export_name", "total_minutes_asleep", "total_time_in_bed", "total_sleep_records"]
-    best = parsed.groupBy("id", "date").agg(latest_struct(order, []).alias("w")).select("id", "date", "w.*")
+    return rows.groupBy("id", "date").agg(latest_struct(order, []).alias("w")).select("id", "date", "w.*")
+
+
+def sleep_features(sleep_log: DataFrame) -> DataFrame:
+    """Canonical nights: one row per (id, date) with efficiency, its percentage and hours."""
+    return sleep_efficiency(newest_nights(parsed_nights(sleep_log)))
+
+
+def sleep_efficiency(nights: DataFrame) -> DataFrame:
+    """Nights with the share of time in bed that was slept, and with hours."""
     eff = round_half_even(safe_div(F.col("total_minutes_asleep"), F.col("total_time_in_bed")), 4)
-    return best.select(
+    return nights.select(
         "id", "date", "total_sleep_records", "total_minutes_asleep", "total_time_in_bed",
         eff.alias("sleep_efficiency"),
         round_half_even(eff * 100, 2).alias("sleep_efficiency_pct"),
@@ -154,34 +171,37 @@ def heart_rate_zones(heart_rate_seconds: DataFrame) -> DataFrame:
 POUNDS_PER_KG = 2.20462
 
 
-def weight_features(weight_log: DataFrame) -> DataFrame:
-    """Canonical weigh-ins with weight in both kilograms and pounds.
-
-    One row per (id, log_id), newest archive first, then greatest kg, lb and
-    BMI; weigh-ins without a log id are kept once per distinct value set.
-    """
-    parsed = with_parsed_time(weight_log, "date", "_t").select(
-        "id", "log_id", F.col("_t").alias("time"),
+def parsed_weigh_ins(weight_log: DataFrame) -> DataFrame:
+    """Weigh-ins with a readable time."""
+    return with_parsed_time(weight_log, "date", "_t").select(
+        "id", "log_id", F.col("_t").alias("time"), F.to_date("_t").alias("date"),
         "weight_kg", "weight_pounds", "bmi", "is_manual_report", "export_name",
     ).where(F.col("time").isNotNull())
+
+
+def newest_weigh_ins(rows: DataFrame) -> DataFrame:
+    """One parsed row per (id, log_id), newest archive first, then greatest kg, lb and BMI.
+
+    Weigh-ins without a log id are kept once per distinct value set.
+    """
     order = ["export_name", "weight_kg", "weight_pounds", "bmi", "time", "is_manual_report"]
-    with_id = (
-        parsed.where(F.col("log_id").isNotNull())
-        .groupBy("id", "log_id")
-        .agg(latest_struct(order, []).alias("w"))
-        .select("id", "log_id", "w.time", "w.weight_kg", "w.weight_pounds", "w.bmi", "w.is_manual_report")
-    )
-    without_id = (
-        parsed.where(F.col("log_id").isNull())
-        .groupBy("id", "time", "weight_kg", "weight_pounds", "bmi")
-        .agg(F.max("is_manual_report").alias("is_manual_report"))
-        .select("id", F.lit(None).cast("bigint").alias("log_id"), "time", "weight_kg", "weight_pounds", "bmi",
-                "is_manual_report")
-    )
-    both = with_id.unionByName(without_id)
-    return both.select(
-        "id", "log_id", "time",
-        F.to_date("time").alias("date"),
+    with_id = rows.where(F.col("log_id").isNotNull()).groupBy("id", "log_id").agg(
+        latest_struct(order, ["date"]).alias("w")).select("id", "log_id", "w.*")
+    without_id = rows.where(F.col("log_id").isNull()).groupBy(
+        "id", "log_id", "time", "date", "weight_kg", "weight_pounds", "bmi").agg(
+        F.max("is_manual_report").alias("is_manual_report"), F.max("export_name").alias("export_name"))
+    return with_id.select(*rows.columns).unionByName(without_id)
+
+
+def weight_features(weight_log: DataFrame) -> DataFrame:
+    """Canonical weigh-ins with weight in both kilograms and pounds."""
+    return both_units(newest_weigh_ins(parsed_weigh_ins(weight_log)))
+
+
+def both_units(weigh_ins: DataFrame) -> DataFrame:
+    """Weigh-ins with each weight in kilograms and pounds, whichever was stored."""
+    return weigh_ins.select(
+        "id", "log_id", "time", "date",
         F.coalesce(F.col("weight_kg"), F.col("weight_pounds") / POUNDS_PER_KG).alias("weight_kg"),
         F.coalesce(F.col("weight_pounds"), F.col("weight_kg") * POUNDS_PER_KG).alias("weight_pounds"),
         "bmi", "is_manual_report",
@@ -206,3 +226,10 @@ def canonical_hourly(hourly: DataFrame, value_columns: list[str]) -> DataFrame:
         F.hour("activity_hour").alias("hour"),
         *value_columns, "export_name",
     )
+
+
+def newest_hours(rows: DataFrame, value_columns: list[str]) -> DataFrame:
+    """Canonical hourly rows of several runs reduced to one per (id, activity_hour) again."""
+    best = rows.groupBy("id", "activity_hour", "date", "hour").agg(
+        latest_struct(["export_name", *value_columns], []).alias("w"))
+    return best.select(*[f"w.{c}" if c == "export_name" or c in value_columns else c for c in rows.columns])

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 GOAL_NAMES = ["steps", "active_minutes", "sleep_hours", "sleep_efficiency", "calories", "health_score"]
 
+KINDS = ["summary", "achievement", "suggestion"]
+
 
 def _msg(topic: str, kind: str, code: str, text: F.Column, cond: F.Column) -> F.Column:
     """A message struct when ``cond`` holds, else NULL (removed before exploding)."""
@@ -21,7 +23,7 @@ def _msg(topic: str, kind: str, code: str, text: F.Column, cond: F.Column) -> F.
 
 
 def daily_insights(merged_scored: DataFrame, days: DataFrame) -> DataFrame:
-    """Summary (s), achievement (a) and suggestion (g) messages for each scored user-day.
+    """Summary, achievement and suggestion messages for each scored user-day.
 
     ``seq`` numbers the messages of one (id, date, kind) in topic order.  The
     calorie rule compares with the user's mean over all canonical activity days.
@@ -43,38 +45,38 @@ def daily_insights(merged_scored: DataFrame, days: DataFrame) -> DataFrame:
     hr_txt = F.format_string("Your average heart rate was %.1f bpm.", F.col("avg_heart_rate"))
     score_txt = F.format_string("Your health score is %.1f.", score)
     candidates = [
-        _msg("steps", "s", "steps", steps_txt, F.lit(True)),
-        _msg("steps", "a", "steps_goal", F.lit("You reached 10,000 steps."), steps >= 10000),
-        _msg("steps", "g", "steps_short_walk", F.lit("A short walk would take you to 10,000 steps."),
+        _msg("steps", "summary", "steps", steps_txt, F.lit(True)),
+        _msg("steps", "achievement", "steps_goal", F.lit("You reached 10,000 steps."), steps >= 10000),
+        _msg("steps", "suggestion", "steps_short_walk", F.lit("A short walk would take you to 10,000 steps."),
              (steps < 10000) & (steps >= 7500)),
-        _msg("steps", "g", "steps_walk_more", F.lit("Try to walk more through the day."), steps < 7500),
-        _msg("mvpa", "s", "mvpa", mvpa_txt, F.lit(True)),
-        _msg("mvpa", "a", "mvpa_goal", F.lit("You met the 30-minute activity goal."), mvpa >= 30),
-        _msg("mvpa", "g", "mvpa_more", F.lit("Aim for at least 30 active minutes."), mvpa < 30),
-        _msg("sleep", "s", "sleep", sleep_txt, has_hours),
-        _msg("sleep", "a", "sleep_range", F.lit("Your sleep was in the 7-9 hour range."),
+        _msg("steps", "suggestion", "steps_walk_more", F.lit("Try to walk more through the day."), steps < 7500),
+        _msg("mvpa", "summary", "mvpa", mvpa_txt, F.lit(True)),
+        _msg("mvpa", "achievement", "mvpa_goal", F.lit("You met the 30-minute activity goal."), mvpa >= 30),
+        _msg("mvpa", "suggestion", "mvpa_more", F.lit("Aim for at least 30 active minutes."), mvpa < 30),
+        _msg("sleep", "summary", "sleep", sleep_txt, has_hours),
+        _msg("sleep", "achievement", "sleep_range", F.lit("Your sleep was in the 7-9 hour range."),
              has_hours & (hours >= 7) & (hours <= 9)),
-        _msg("sleep", "g", "sleep_more", F.lit("Try to sleep at least 7 hours."), has_hours & (hours < 7)),
-        _msg("efficiency", "s", "efficiency", eff_txt, has_eff),
-        _msg("efficiency", "a", "efficiency_high", F.lit("Your sleep was very efficient."), has_eff & (eff >= 85)),
-        _msg("efficiency", "g", "efficiency_improve", F.lit("A steady bedtime can improve sleep efficiency."),
+        _msg("sleep", "suggestion", "sleep_more", F.lit("Try to sleep at least 7 hours."), has_hours & (hours < 7)),
+        _msg("efficiency", "summary", "efficiency", eff_txt, has_eff),
+        _msg("efficiency", "achievement", "efficiency_high", F.lit("Your sleep was very efficient."), has_eff & (eff >= 85)),
+        _msg("efficiency", "suggestion", "efficiency_improve", F.lit("A steady bedtime can improve sleep efficiency."),
              has_eff & (eff < 75)),
-        _msg("heart_rate", "s", "heart_rate", hr_txt, F.col("avg_heart_rate").isNotNull()),
-        _msg("heart_rate", "s", "low_heart_rate",
+        _msg("heart_rate", "summary", "heart_rate", hr_txt, F.col("avg_heart_rate").isNotNull()),
+        _msg("heart_rate", "summary", "low_heart_rate",
              F.format_string("Your lowest heart rate was %d bpm.", F.col("min_heart_rate")),
              F.col("avg_heart_rate").isNotNull() & (F.col("min_heart_rate") < 60)),
-        _msg("heart_rate", "a", "low_heart_rate", F.lit("A low resting heart rate suggests good fitness."),
+        _msg("heart_rate", "achievement", "low_heart_rate", F.lit("A low resting heart rate suggests good fitness."),
              F.col("avg_heart_rate").isNotNull() & (F.col("min_heart_rate") < 60)),
-        _msg("calories", "s", "calories", F.format_string("You burned %,d calories.", cal), cal.isNotNull()),
-        _msg("calories", "s", "calories_high", F.lit("You burned well above your usual calories."),
+        _msg("calories", "summary", "calories", F.format_string("You burned %,d calories.", cal), cal.isNotNull()),
+        _msg("calories", "summary", "calories_high", F.lit("You burned well above your usual calories."),
              cal.isNotNull() & (cal > 1.2 * F.col("_mean_cal"))),
-        _msg("calories", "a", "calories_high", F.lit("High-burn day."),
+        _msg("calories", "achievement", "calories_high", F.lit("High-burn day."),
              cal.isNotNull() & (cal > 1.2 * F.col("_mean_cal"))),
-        _msg("score", "s", "score", score_txt, F.lit(True)),
-        _msg("score", "a", "score_high", F.lit("Excellent overall health score."), score >= 80),
-        _msg("score", "g", "score_fair", F.lit("A little more activity or sleep would lift your score."),
+        _msg("score", "summary", "score", score_txt, F.lit(True)),
+        _msg("score", "achievement", "score_high", F.lit("Excellent overall health score."), score >= 80),
+        _msg("score", "suggestion", "score_fair", F.lit("A little more activity or sleep would lift your score."),
              (score < 70) & (score >= 60)),
-        _msg("score", "g", "score_low", F.lit("Focus on steps, activity and sleep to raise your score."), score < 60),
+        _msg("score", "suggestion", "score_low", F.lit("Focus on steps, activity and sleep to raise your score."), score < 60),
     ]
     msgs = F.filter(F.array(*candidates), lambda m: m.isNotNull())
     def of_kind(kind: str):
@@ -85,7 +87,7 @@ def daily_insights(merged_scored: DataFrame, days: DataFrame) -> DataFrame:
                         m["message"].alias("message"), (i + 1).alias("seq"))
 
     numbered = F.flatten(F.array(*[
-        F.transform(F.filter(msgs, of_kind(k)), numbered_struct) for k in ["s", "a", "g"]
+        F.transform(F.filter(msgs, of_kind(k)), numbered_struct) for k in KINDS
     ]))
     return d.select("id", "date", F.explode(numbered).alias("m")).select(
         "id", "date", "m.kind", F.col("m.seq").cast("int").alias("seq"), "m.topic",

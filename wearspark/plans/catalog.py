@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wearspark.operators import canonical, daily
@@ -23,14 +23,17 @@ class ExportData:
 
     ``fmt`` says how the exports are stored: ``parquet`` (``<table>.parquet``), ``csv``
     (``<table>.csv``, a file or a folder of files) or ``tree`` (folders of files as a
-    tracker app delivers them).  A table that is absent has no rows.
+    tracker app delivers them).  A table that is absent has no rows.  ``exports`` is a
+    condition on ``export_name`` that leaves out the other exports.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", count_unparsed: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", count_unparsed: bool = False,
+                 exports: Column | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.fmt = fmt
         self.count_unparsed = count_unparsed
+        self.exports = exports
         self.unparsed: dict[str, Observation] = {}
         self._raw: dict[str, DataFrame] = {}
 
@@ -38,10 +41,11 @@ class ExportData:
         if name not in RAW_SCHEMAS:
             raise ValueError(f"unknown export table: {name}")
         if name not in self._raw:
-            df = self._read(name)
-            if df is None:
-                df = self.spark.createDataFrame([], RAW_SCHEMAS[name])
-            elif self.count_unparsed and name in RAW_TIME_COLUMNS:
+            found = self._read(name)
+            df = self.spark.createDataFrame([], RAW_SCHEMAS[name]) if found is None else found
+            if self.exports is not None and name in RAW_TIME_COLUMNS:
+                df = df.where(self.exports)
+            if found is not None and self.count_unparsed and name in RAW_TIME_COLUMNS:
                 # counted while the first job that reads the table runs; no extra pass
                 obs = Observation(f"unparsed_{name}")
                 df = df.observe(obs, F.count_if(parse_raw_time(RAW_TIME_COLUMNS[name]).isNull()).alias("rows"))

@@ -102,8 +102,8 @@ def _latest_day_insights(r: ReportData) -> DataFrame:
     latest = r.merged_scored.groupBy("id").agg(F.max("date").alias("date"))
     day = r.merged_scored.join(latest, ["id", "date"], "left_semi")
     msgs = coaching.daily_insights(day, r.all.activity)
-    return long_rows(msgs.withColumn("value", F.lit(None).cast("double")), "insights", ["value"], "date",
-                     "message", item_col="code")
+    named = msgs.withColumn("value", F.lit(None).cast("double")).withColumn("item", F.concat_ws(":", "kind", "code"))
+    return long_rows(named, "insights", ["value"], "date", "message", item_col="item")
 
 
 def overview_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:

@@ -35,14 +35,16 @@ def version_path(root: str, version: str, table: str | None = None) -> str:
     return _join(base, table) if table else base
 
 
-def commit(spark: SparkSession, root: str, version: str, tables: list[str], stats: dict | None = None) -> None:
-    """Write the commit marker of a version: one small JSON record listing its tables."""
+def commit(spark: SparkSession, root: str, version: str, tables: list[str], stats: dict | None = None,
+           layout: str | None = None) -> None:
+    """Write the commit marker of a version: one small JSON record listing its tables, and where their files are."""
     schema = T.StructType([
         T.StructField("version", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
         T.StructField("stats", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("layout", T.StringType()),
     ])
-    marker = spark.createDataFrame([(version, tables, stats or {})], schema)
+    marker = spark.createDataFrame([(version, tables, stats or {}, layout)], schema)
     marker.coalesce(1).write.mode("errorifexists").json(_join(root, COMMITS, version))
 
 
@@ -60,6 +62,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def committed_layout(spark: SparkSession, root: str, version: str) -> str | None:
+    """Where the files of a committed version are, as given to ``commit``."""
+    return spark.read.schema("layout string").json(_join(root, COMMITS, version)).first().layout
+
+
 def write_version(spark: SparkSession, root: str, tables: dict[str, DataFrame], stats: dict | None = None,
                   fmt: str = "parquet") -> str:
     """Write every table into a new version folder, then commit it; returns the version id."""
