@@ -73,3 +73,23 @@ def test_a_date_range_reads_only_its_weeks(spark, sf001, tmp_path):
     part = tables.read("heart_rate_zones", start="2025-04-09", end="2025-04-10")
     assert part.inputFiles() and all("week=2025-04-07" in file for file in part.inputFiles())
     assert {str(r.d) for r in part.select(F.date_trunc("week", "date").cast("date").alias("d")).distinct().collect()} == {"2025-04-07"}
+
+
+def test_weeks_with_many_parts_are_written_anew(spark, tmp_path):
+    import datetime as dt
+
+    from wearspark.operators.canonical import heart_rate_zones
+    from wearspark.operators.daily import heart_rate_daily
+    from wearspark.sources.samples import HEART_DAYS, SAMPLES, add_samples
+    from wearspark.sources.weekly import NewVersion
+
+    root, rows = str(tmp_path / "state"), []
+    for second in range(5):  # made-up samples, one more in each run
+        rows.append((1, f"2025-03-05 10:00:0{second}", 60 + second, "a"))
+        tables = NewVersion(spark, root, WeeklyTables.latest(spark, root))
+        add_samples(tables, heart_rate_zones(spark.createDataFrame(rows, "id long, time string, value long, export_name string")), most_parts=3)
+        tables.commit()
+    latest = WeeklyTables.latest(spark, root)
+    assert len(latest.layout[SAMPLES]["weeks"]["2025-03-03"]) == 2
+    assert same(latest.read(HEART_DAYS), heart_rate_daily(latest.read(SAMPLES)))
+    assert [(r.date, r.measurements) for r in latest.read(HEART_DAYS).collect()] == [(dt.date(2025, 3, 5), 5)]

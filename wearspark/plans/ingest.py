@@ -25,6 +25,7 @@ from wearspark.plans.catalog import ExportData
 from wearspark.session import work_dir, written_once
 from wearspark.sources import goals as goal_docs
 from wearspark.sources import processed
+from wearspark.sources.samples import HEART_DAYS, SAMPLES, add_samples
 from wearspark.sources.tables import HOURLY_VALUE_COLUMNS
 from wearspark.sources.weekly import NewVersion, WeeklyTables, week_of, weeks_in
 
@@ -86,7 +87,6 @@ TABLE_RULES = [
               "newest_weigh_ins"),
     *[_hourly_rule(name) for name in HOURLY_TABLES],
 ]
-SAMPLES, HEART_DAYS = "heart_rate_zones", "heart_rate_daily"
 
 
 def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -173,18 +173,7 @@ def bring_up_to_date(spark: SparkSession, root: str, incoming: ExportData) -> Da
             tables.write(rule.name, rule.finish(part), changed)
             touched |= changed if rule.raw not in HOURLY_TABLES else set()
 
-    samples = written_once(incoming.samples)
-    weeks = weeks_in(samples)
-    key = ["id", "time", "value"]
-    fresh = written_once(samples.join(before.read(SAMPLES, weeks).select(*key), key, "left_anti").select(*samples.columns))
-    weeks = weeks_in(fresh)
-    if weeks:
-        tables.write(SAMPLES, fresh, add=True)
-        days = fresh.select("id", "date").distinct()
-        again = daily.heart_rate_daily(tables.read(SAMPLES, weeks).join(days, ["id", "date"], "left_semi"))
-        untouched = before.read(HEART_DAYS, weeks).join(days, ["id", "date"], "left_anti")
-        tables.write(HEART_DAYS, untouched.unionByName(again), weeks)
-        touched |= weeks
+    touched |= add_samples(tables, incoming.samples)[0]
     if touched:
         tables.write(DAILY_TABLE, _scored_days(tables, touched), touched)
     if tables.layout != before.layout:

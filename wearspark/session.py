@@ -92,3 +92,29 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file at or under a path, sorted; none if it does not exist.  Names with _ or . in front are hidden, as in Spark."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    inside = len(str(fs.makeQualified(root).toString()))
+    found, more = [], fs.listFiles(root, True)
+    while more.hasNext():
+        file = str(more.next().getPath().toString())
+        if not re.search(r"/[_.]", file[inside:]):
+            found.append(file)
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, without reading on."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()

@@ -13,12 +13,13 @@ import csv
 import logging
 import re
 from collections import defaultdict
-from urllib.parse import unquote
+from concurrent.futures import ThreadPoolExecutor
+from fnmatch import fnmatch
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearspark.session import first_line, list_files
 from wearspark.sources.tables import RAW_SCHEMAS, RAW_TIME_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ OTHER_NAMES = {"activity_date": "activityday"}
 NEEDED = {"sleep_log": ["total_minutes_asleep"]}
 
 #: A header line: one of its fields is the id column.
-HEADER_LINE = r'(?i)(^|,)[\x{FEFF}"\s]*id["\s]*(,|$)'
+HEADER_LINE = r'(?i)(^|,)[\ufeff"\s]*id["\s]*(,|$)'
 
 
 def _plain(name: str) -> str:
@@ -51,28 +52,17 @@ def _plain(name: str) -> str:
 def headers(spark: SparkSession, path: str, pattern: str | None = None) -> dict[str, tuple[str, ...]]:
     """The header of every CSV file at or under ``path``, by file; files without one are left out with a warning.
 
-    One line for each file reaches the caller, as in a listing of the files.
+    Only the first line of each file is read, several files at a time.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    try:
-        lines = reader.text(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error.getCondition()):
-            return {}
-        raise
-    is_header = F.col("value").rlike(HEADER_LINE)
-    found = (
-        lines.select(F.col("_metadata.file_path").alias("file"), F.when(is_header, F.col("value")).alias("header"))
-        .groupBy("file").agg(F.min("header").alias("header"))
-    )
-    out = {}
-    for row in found.collect():
-        if row.header is None:
-            log.warning("skipped %s: it has no header with an id column", row.file)
-        else:
-            out[unquote(row.file)] = tuple(_plain(name) for name in next(csv.reader([row.header])))
+    files = [file for file in list_files(spark, path) if fnmatch(file.rpartition("/")[2], pattern or "*")]
+    with ThreadPoolExecutor(16) as pool:
+        lines = pool.map(lambda file: first_line(spark, file), files)
+        out = {}
+        for file, line in zip(files, lines, strict=True):
+            if re.search(HEADER_LINE, line):
+                out[file] = tuple(_plain(name) for name in next(csv.reader([line])))
+            else:
+                log.warning("skipped %s: it has no header with an id column", file)
     return out
 
 

@@ -65,18 +65,18 @@ class NewVersion(WeeklyTables):
         super().__init__(spark, root, {t: {**held, "weeks": dict(held["weeks"])} for t, held in before.layout.items()} if before else {})
         self.version = processed.new_version_id()
 
-    def write(self, table: str, rows: DataFrame, weeks: set[str] | None = None, add: bool = False) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, replaced: set[str] | None = None) -> DataFrame:
         """Write a table and read it back.
 
-        With ``weeks``, ``rows`` replaces these weeks and leaves the others.  With ``add``
-        it comes in addition to what the table has.
+        ``replaced`` names the weeks whose earlier rows go; all other weeks keep theirs and get
+        ``rows`` in addition.  Without it the whole table is replaced.
         """
         path = processed.version_path(self.root, self.version, table)
         dealt = rows.withColumn("week", week_of("date")).hint("rebalance", "week")
         dealt.sortWithinPartitions("week", "id", "date").write.mode("errorifexists").partitionBy("week").parquet(path)
-        written = {name.removeprefix("week=") for name in list_children(self.spark, path) if name.startswith("week=")}
-        held = {} if weeks is None and not add else self.layout[table]["weeks"]
-        kept = {week: versions for week, versions in held.items() if add or week not in weeks}
+        written = [name.removeprefix("week=") for name in list_children(self.spark, path) if name.startswith("week=")]
+        held = {} if replaced is None or table not in self.layout else self.layout[table]["weeks"]
+        kept = {week: versions for week, versions in held.items() if week not in replaced}
         for week in written:
             kept[week] = [*kept.get(week, []), self.version]
         self.layout[table] = {"schema": json.loads(rows.schema.json()), "weeks": kept}

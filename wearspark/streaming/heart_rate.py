@@ -1,79 +1,48 @@
 """Daily heart-rate summary maintained from the sample stream.
 
-Samples arrive as files.  Each micro-batch is parsed and de-duplicated, then
-compared with the samples already counted (kept as a table in the state
-folder, partitioned by batch); only new samples are appended, and only the
-user-days they touch are re-summarised and written as that batch's updates.
-The current summary is, per user-day, the row of the latest batch that
-touched it.
-
-Late samples (backlogs many days old) simply touch an older user-day, so no
-watermark drops them.  Writes go to folders named by batch id and are
-replaced if the batch runs again, so a stop and restart from the streaming
-checkpoint neither loses nor double-counts a sample.
+Samples arrive as files.  Each micro-batch is parsed and de-duplicated, then compared
+with the stored samples of the weeks it touches; only new samples are added, and only
+the user-days they touch are summarised again.  Samples and summaries are weekly
+tables, so the cost of a batch doesn't grow with the history.
+
+Late samples (backlogs many days old) simply touch an older week, so no watermark
+drops them.  Each batch comes into use as a whole, and a batch that runs again finds
+its samples known already, so a stop and restart from the streaming checkpoint
+neither loses nor double-counts a sample.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearspark.operators import canonical, daily
-from wearspark.session import path_exists
+from wearspark.sources.samples import HEART_DAYS, add_samples
 from wearspark.sources.tables import RAW_SCHEMAS
+from wearspark.sources.weekly import NewVersion, WeeklyTables
 
-KEY = ["id", "date", "time", "value"]
-
-
-def _join(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts)
+SAMPLE_SCHEMA = "id bigint, date date, time timestamp_ntz, value bigint, zone string"
 
 
 class DailyHeartRateState:
-    """The state folder of one stream: counted samples and per-batch summary updates."""
+    """The state folder of one stream: the weekly tables, and each batch's updated summaries."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        self.samples_path = _join(root, "samples")
-        self.updates_path = _join(root, "daily_updates")
-        self.checkpoint = _join(root, "checkpoint")
-
-    def _read(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.option("basePath", path).parquet(path)
-
-    def counted_samples(self, before_batch: int) -> DataFrame | None:
-        df = self._read(self.samples_path)
-        return None if df is None else df.where(F.col("batch_id") < before_batch)
+        self.root = root.rstrip("/")
+        self.checkpoint = f"{self.root}/checkpoint"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Count the batch's new samples and write the updated user-day summaries."""
-        fresh = canonical.heart_rate_zones(batch).select(*KEY, "zone")
-        seen = self.counted_samples(batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select(*KEY), KEY, "left_anti")
-        fresh.write.mode("overwrite").parquet(_join(self.samples_path, f"batch_id={batch_id}"))
-        added = self._read(_join(self.samples_path, f"batch_id={batch_id}"))
-        all_samples = self.counted_samples(batch_id + 1)
-        touched = added.select("id", "date").distinct()
-        affected = all_samples.join(touched, ["id", "date"], "left_semi")
-        daily.heart_rate_daily(affected).write.mode("overwrite").parquet(
-            _join(self.updates_path, f"batch_id={batch_id}")
-        )
+        """Count the batch's new samples and write the summaries of the user-days they touch."""
+        tables = NewVersion(self.spark, self.root, WeeklyTables.latest(self.spark, self.root))
+        _, updated = add_samples(tables, canonical.heart_rate_zones(batch))
+        if updated is not None:
+            updated.write.mode("overwrite").parquet(f"{self.root}/daily_updates/batch_id={batch_id}")
+            tables.commit()
 
     def current_summary(self) -> DataFrame:
-        """Per user-day, the summary written by the latest batch that touched it."""
-        updates = self._read(self.updates_path)
-        if updates is None:
-            return daily.heart_rate_daily(
-                self.spark.createDataFrame([], "id bigint, date date, time timestamp_ntz, value bigint, zone string")
-            )
-        latest = updates.groupBy("id", "date").agg(
-            F.max(F.struct("batch_id", *daily.HEART_RATE_DAILY_COLUMNS)).alias("_u")
-        )
-        return latest.select("id", "date", *[F.col(f"_u.{c}").alias(c) for c in daily.HEART_RATE_DAILY_COLUMNS])
+        """The summary of every user-day so far."""
+        tables = WeeklyTables.latest(self.spark, self.root)
+        return daily.heart_rate_daily(self.spark.createDataFrame([], SAMPLE_SCHEMA)) if tables is None else tables.read(HEART_DAYS)
 
 
 def run_heart_rate_daily_stream(spark: SparkSession, source_dir: str, state_root: str,
