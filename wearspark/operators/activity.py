@@ -260,3 +260,25 @@ def active_periods(profile: DataFrame) -> DataFrame:
         "id", F.col("start_hour").cast("int").alias("start_hour"), F.col("end_hour").cast("int").alias("end_hour"),
         F.format_string("%02d:00 - %02d:59", F.col("start_hour"), F.col("end_hour")).alias("label"),
     )
+
+
+def merge_hourly(hourly_steps: DataFrame, hourly_calories: DataFrame, hourly_intensities: DataFrame,
+                 samples: DataFrame) -> DataFrame:
+    """Steps, calories, intensity and heart rate of every hour that any of the three hourly tables has.
+
+    The canonical hourly tables go through one aggregate instead of two full joins, so
+    each row is shuffled once.  Heart rate is averaged per hour before it is joined.
+    """
+    values = {"step_total": "bigint", "calories": "bigint", "total_intensity": "bigint", "average_intensity": "double"}
+    rows = [
+        table.select("id", "activity_hour", *[(F.col(c) if c in table.columns else F.lit(None)).cast(kind).alias(c)
+                                              for c, kind in values.items()])
+        for table in (hourly_steps, hourly_calories, hourly_intensities)
+    ]
+    hours = rows[0].unionByName(rows[1]).unionByName(rows[2]).groupBy("id", "activity_hour").agg(
+        *[F.max(c).alias(c) for c in values]).withColumn("hour", F.date_trunc("hour", "activity_hour").cast("timestamp_ntz"))
+    heart = samples.groupBy("id", F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")).agg(
+        F.avg("value").alias("avg_heart_rate"), F.count("*").alias("samples"))
+    return hours.join(heart, ["id", "hour"], "left").select(
+        "id", "activity_hour", F.col("step_total").alias("steps"), "calories", "total_intensity", "average_intensity",
+        "avg_heart_rate", F.coalesce("samples", F.lit(0)).alias("samples"))

@@ -26,7 +26,7 @@ from wearspark.session import work_dir, written_once
 from wearspark.sources import goals as goal_docs
 from wearspark.sources import processed
 from wearspark.sources.samples import HEART_DAYS, SAMPLES, add_samples
-from wearspark.sources.tables import HOURLY_VALUE_COLUMNS
+from wearspark.sources.tables import HOURLY_VALUE_COLUMNS, INITIAL_ARCHIVE
 from wearspark.sources.weekly import NewVersion, WeeklyTables, week_of, weeks_in
 
 L, D, S = T.LongType(), T.DoubleType(), T.StringType()
@@ -46,9 +46,6 @@ SCORED_DAILY_SCHEMA = T.StructType([
 DAILY_TABLE = "daily"
 HOURLY_TABLES = ["hourly_steps", "hourly_calories", "hourly_intensities"]
 
-# The archive that the first stored tables are built from.
-INITIAL_ARCHIVE = "archive_2025-04-06"
-
 
 def default_output_root(spark: SparkSession, data_dir: str, purpose: str = "processed") -> str:
     """A stable folder under the session's shared work folder for one export folder's outputs."""

@@ -8,16 +8,18 @@ defaults the reports use and can be overridden per call.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearspark.functions.core import with_parsed_time
 from wearspark.operators import activity as act
-from wearspark.operators import body, canonical, coaching, daily, heart, ml, sleep, stats
+from wearspark.operators import body, canonical, coaching, daily, exports, heart, ml, sleep, stats
 from wearspark.plans.catalog import ExportData
+from wearspark.session import work_dir
 from wearspark.sources import goals as goal_docs
-from wearspark.sources.tables import RAW_TIME_COLUMNS
+from wearspark.sources.tables import INITIAL_ARCHIVE, RAW_TIME_COLUMNS
 
 EXPORT_TABLES = list(RAW_TIME_COLUMNS)
 ID_TABLES = EXPORT_TABLES + ["user_profiles", "goal_files", "goal_edits"]
@@ -75,6 +77,14 @@ def weight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data(spark, data_dir).weigh_ins
 
 
+def export_audit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Audit every export of the raw tables, and write the rows with unreadable times to ``quarantine_dir``."""
+    d = _data(spark, data_dir)
+    path = quarantine_dir or f"{work_dir(spark).rstrip('/')}/wearspark-quarantine-{uuid.uuid4().hex}"
+    exports.union_all([exports.unreadable_rows(d.raw(t), t, c) for t, c in RAW_TIME_COLUMNS.items()]).write.mode("overwrite").parquet(path)
+    return exports.union_all([exports.audit_table(d.raw(t), t, c) for t, c in RAW_TIME_COLUMNS.items()])
+
+
 # ---- daily table --------------------------------------------------------------
 
 def heart_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +157,12 @@ def hourly_profile(spark: SparkSession, data_dir: str, threshold: float = 500) -
     return act.hourly_profile(_data(spark, data_dir).hourly_steps, threshold)
 
 
+def merge_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly steps, calories and intensities with the heart rate of the same hour."""
+    d = _data(spark, data_dir)
+    return act.merge_hourly(*map(d.hourly, ("hourly_steps", "hourly_calories", "hourly_intensities")), d.samples)
+
+
 def step_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.step_goal_attainment(_data(spark, data_dir).activity)
 
@@ -234,7 +250,8 @@ def resolve_goals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     d = _data(spark, data_dir)
-    return coaching.goal_progress(d.merged_scored, resolve_goals(spark, data_dir))
+    documents = goal_docs.goals_upsert(d.raw("goal_files"), d.raw("goal_edits"))
+    return coaching.goal_progress(d.merged_scored, goal_docs.resolve_goals(daily.all_users([d.activity]), documents))
 
 
 def health_components(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
@@ -441,6 +458,14 @@ def calorie_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.calorie_feature_importance(_data(spark, data_dir).activity)
 
 
+def score_new_days(spark: SparkSession, data_dir: str, known_archive: str = INITIAL_ARCHIVE) -> DataFrame:
+    """Calories of the days that later exports bring, as a stored model of the first archive predicts them."""
+    raw = _data(spark, data_dir).raw("daily_activity")
+    known, new = [canonical.activity_features(raw.where(c)) for c in (
+        F.col("export_name") == known_archive, F.col("export_name") != known_archive)]
+    return ml.predict_calories(known, new)
+
+
 # ---- streaming ---------------------------------------------------------------------
 
 def heart_rate_daily_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

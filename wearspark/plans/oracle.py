@@ -29,7 +29,7 @@ def oracle_queries() -> dict[str, str]:
         if f.stem == PRELUDE:
             continue
         out[f.stem] = compose(prelude, f.read_text())
-    scored = out.pop("scored_daily")
+    scored = out["scored_daily"]
     for job in SCORED_DAILY_JOBS:
         out[job] = scored
     return out

@@ -9,7 +9,7 @@ shapes share one schema and one write.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from wearspark.operators import activity as act
 from wearspark.operators import body, coaching, daily, heart, ml, sleep, stats
 from wearspark.plans.catalog import ExportData
+from wearspark.plans.ingest import stored_tables
+from wearspark.session import written_once
 
 REPORT_COLUMNS = ["id", "section", "item", "date", "value", "text"]
 
@@ -44,46 +46,59 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 class ReportData:
-    """Canonical tables restricted to chosen users and an inclusive date range."""
+    """Stored processed tables restricted to chosen users and an inclusive date range.
+
+    The tables are laid out by week, so a report of some days reads the files of their weeks only.
+    They are built on first use; later reports find them.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None):
-        self.all = ExportData(spark, data_dir)
+        self.raw = ExportData(spark, data_dir).raw
+        self.tables = stored_tables(spark, data_dir)
         self.ids, self.start, self.end = ids, start_date, end_date
 
     def pick(self, df: DataFrame) -> DataFrame:
         return daily.filter_user_range(df, self.ids, self.start, self.end)
 
-    @property
+    def table(self, name: str) -> DataFrame:
+        return self.pick(self.tables.read(name, start=self.start, end=self.end))
+
+    @cached_property
     def activity(self) -> DataFrame:
-        return self.pick(self.all.activity)
+        return self.table("activity_features")
 
-    @property
+    @cached_property
+    def all_activity(self) -> DataFrame:
+        """Activity days of all users and dates."""
+        return self.tables.read("activity_features")
+
+    @cached_property
     def nights(self) -> DataFrame:
-        return self.pick(self.all.nights)
+        return self.table("sleep_features")
 
-    @property
+    @cached_property
     def samples(self) -> DataFrame:
-        return self.pick(self.all.samples)
+        return self.table("heart_rate_zones")
 
-    @property
-    def weights(self) -> DataFrame:
-        return self.pick(self.all.weights)
-
-    @property
+    @cached_property
     def weigh_ins(self) -> DataFrame:
-        return self.pick(self.all.weigh_ins)
+        return self.table("weight_features")
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        return self.weigh_ins.where("weight_kg IS NOT NULL")
 
-    @property
+    @cached_property
     def hourly_steps(self) -> DataFrame:
-        return self.pick(self.all.hourly_steps)
+        return self.table("hourly_steps")
 
-    @property
-    def merged_scored(self) -> DataFrame:
-        return self.pick(self.all.merged_scored)
+    @cached_property
+    def scored(self) -> DataFrame:
+        return self.table("daily")
 
-    @property
+    @cached_property
     def hr_daily(self) -> DataFrame:
-        return self.pick(self.all.hr_daily)
+        return self.table("heart_rate_daily")
 
 
 def _heatmap_rows(hourly_steps: DataFrame) -> DataFrame:
@@ -99,9 +114,9 @@ def _heatmap_rows(hourly_steps: DataFrame) -> DataFrame:
 
 def _latest_day_insights(r: ReportData) -> DataFrame:
     """Insights of each user's latest day in range; the calorie rule uses the all-time mean."""
-    latest = r.merged_scored.groupBy("id").agg(F.max("date").alias("date"))
-    day = r.merged_scored.join(latest, ["id", "date"], "left_semi")
-    msgs = coaching.daily_insights(day, r.all.activity)
+    latest = r.scored.groupBy("id").agg(F.max("date").alias("date"))
+    day = r.scored.join(latest, ["id", "date"], "left_semi")
+    msgs = coaching.daily_insights(day, r.all_activity)
     named = msgs.withColumn("value", F.lit(None).cast("double")).withColumn("item", F.concat_ws(":", "kind", "code"))
     return long_rows(named, "insights", ["value"], "date", "message", item_col="item")
 
@@ -109,7 +124,7 @@ def _latest_day_insights(r: ReportData) -> DataFrame:
 def overview_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Summary cards, step trend, intensity distribution, hourly heatmap, badges and latest-day insights."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    scores = daily.health_score(r.merged_scored)
+    scores = r.scored
     summary = act.activity_summary(r.activity, scores)
     summary_items = [c for c in summary.columns if c not in ("id", "first_date", "last_date")]
     badges = act.achievement_badges(r.activity, scores)
@@ -127,11 +142,11 @@ def overview_report(spark: SparkSession, data_dir: str, ids=None, start_date=Non
 def activity_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Activity summary, trends, weekday patterns, heatmap, step-calorie correlation, streaks, calorie predictions."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    scores = daily.health_score(r.merged_scored)
+    scores = r.scored
     summary = act.activity_summary(r.activity, scores)
     summary_items = [c for c in summary.columns if c not in ("id", "first_date", "last_date")]
     weekly = act.weekly_patterns(r.activity).where(F.col("metric") == "steps")
-    predictions = ml.calorie_model(r.all.activity)
+    predictions = ml.calorie_model(r.all_activity)
     return _union([
         long_rows(summary, "summary", summary_items),
         long_rows(act.steps_trend(r.activity), "steps_trend", ["steps", "rolling_steps"], "date"),
@@ -149,7 +164,7 @@ def activity_report(spark: SparkSession, data_dir: str, ids=None, start_date=Non
 def sleep_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Sleep summary, trends, weekday means, quality classes, bedtimes and sleep-activity correlations."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    corr = stats.sleep_activity_correlation(r.merged_scored).select(
+    corr = stats.sleep_activity_correlation(r.scored).select(
         "id", F.concat_ws(" ~ ", "metric", "sleep_measure").alias("item"), "r")
     return _union([
         long_rows(sleep.sleep_summary(r.nights), "summary",
@@ -183,7 +198,7 @@ def heart_rate_report(spark: SparkSession, data_dir: str, ids=None, start_date=N
 def weight_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Weight and BMI summaries, trend, change rate, weight-activity correlation and calorie plan."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    profiles = r.all.raw("user_profiles")
+    profiles = r.raw("user_profiles")
     trend = body.weight_trend(r.weights).withColumn("date", F.to_date("time"))
     rate = body.weight_change_rate(r.weights)
     return _union([
@@ -203,7 +218,7 @@ def weight_report(spark: SparkSession, data_dir: str, ids=None, start_date=None,
 def anomaly_report(spark: SparkSession, data_dir: str, ids=None, start_date=None, end_date=None) -> DataFrame:
     """Anomalous samples, daily anomaly rates and the five days with the highest rate per user."""
     r = ReportData(spark, data_dir, ids, start_date, end_date)
-    scored = ml.heart_rate_anomalies(r.samples).persist()
+    scored = written_once(ml.heart_rate_anomalies(r.samples))
     summary = ml.anomaly_summary(scored)
     top = ml.top_anomaly_days(summary).withColumn("item", F.format_string("rank %d", F.col("rank")))
     flagged = scored.where("is_anomaly").withColumn("item", F.date_format("time", "HH:mm:ss"))

@@ -57,6 +57,9 @@ RAW_TIME_COLUMNS = {
     "hourly_intensities": "activity_hour",
 }
 
+# The archive that the first stored tables and models are built from.
+INITIAL_ARCHIVE = "archive_2025-04-06"
+
 # The value column of each hourly table.
 HOURLY_VALUE_COLUMNS = {
     "hourly_steps": ["step_total"],
@@ -77,13 +80,3 @@ def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame | No
     """
     path = table_path(data_dir, name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(path) if path_exists(spark, path) else None
-
-
-def union_exports(frames: list[DataFrame]) -> DataFrame:
-    """Append the same table from several exports by column name, keeping duplicates."""
-    if not frames:
-        raise ValueError("no exports to union")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
