@@ -1,9 +1,10 @@
 """Exact Jaccard join of texts by their word shingles.
 
-Sets that differ in few shingles agree in at least one part when their shingles are
-dealt by hash to more parts than they can differ in.  Equal parts therefore bring
-every pair of similar sets into one cluster, and far fewer others.  A cluster is
-joined exactly by inverted lists over the rarest shingles of each set: lists are
+All shingles are put in one order, rare ones first.  Two similar sets then share one of
+their first few shingles, which brings every such pair into one cluster.  Passages that
+many texts share come last in that order, so they connect nothing by themselves.
+How common a shingle is comes from a table of counters of fixed size; any order gives
+right results, a good one small clusters.  A cluster is joined exactly by inverted lists over the rarest shingles of each set: lists are
 ordered by set size, so whole blocks are skipped by size and by position, and a
 set's answers follow where possible from those of a similar set compared before.
 Only links that connect something new are kept, so a group of copies never becomes
@@ -13,6 +14,7 @@ all its pairs.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
@@ -30,6 +32,8 @@ from wearspark.llm.words import mix, shingles
 
 #: Signatures gathered before a task passes them on.
 GATHER = 1_500_000
+#: Counters that tell common shingles from rare ones.
+COUNTERS = 1 << 22
 #: Shingles compared in one task; larger clusters are cut and their pieces joined pairwise.
 CLUSTER_SHINGLES = 1_000_000
 
@@ -40,11 +44,8 @@ def set_key(found: np.ndarray) -> int:
 
 
 @dataclass
-class Parts:
-    """Into how many parts sets of each size are dealt at a threshold.
-
-    Sizes fall into classes such that a similar set is in the same class or the next.
-    """
+class SizeClasses:
+    """Classes of set sizes such that a similar set is in the same class or the next."""
 
     threshold: Fraction
     tops: list[int] = field(default_factory=list)
@@ -55,27 +56,51 @@ class Parts:
             self.tops.append(max(low, floor(low / self.threshold)))
         return int(np.searchsorted(self.tops, size))
 
-    def most_differences(self, size_class: int) -> int:
-        """Shingles in only one of two similar sets, the smaller one of this class, at most."""
-        top = self.tops[size_class]
-        return floor((top + floor(top / self.threshold)) * (1 - self.threshold) / (1 + self.threshold))
-
-    def signatures(self, found: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set, as the smaller and as the larger one of a pair."""
-        own = self.size_class(len(found))
-        out = []
-        for size_class in range(max(0, own - 1), own + 1):
-            differences = self.most_differences(size_class)
-            parts = differences + 1 + (differences + 9) // 10
-            part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
-            content = np.add.reduceat(mix(found), first)
-            names = part[first]
-            if len(first) <= differences:  # all parts in which the pair agrees may be empty ones
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
-                names, content = np.concatenate([names, empty]), np.concatenate([content, np.zeros(len(empty), dtype=np.uint64)])
-            out.append(mix(content ^ mix(names + np.uint64(size_class << 32))))
-        return np.concatenate(out)
+    def signatures(self, found: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Hashes of the rarest shingles of a set, as the smaller and as the larger one of a pair.
+
+        A set of n shingles shares at least threshold * n with a similar one, hence one of the others and one more.
+        """
+        n = len(found)
+        first = n + 1 + (-self.threshold.numerator * n) // self.threshold.denominator
+        order = np.argsort(common[found % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(32) | found >> np.uint64(32), kind="stable")
+        own, rare = self.size_class(n), found[order[:first]]
+        return np.concatenate([mix(rare ^ mix(np.array([c + 1], dtype=np.uint64))) for c in range(max(0, own - 1), own + 1)])
+
+
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How often shingles occur in the corpus, by counters that shingles share: as many numbers for any corpus."""
+    slices = 64
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, held, waiting = np.zeros(COUNTERS, dtype=np.uint32), [], 0
+
+        def add() -> None:
+            np.add(total, np.bincount((np.concatenate(held) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32), out=total)
+            held.clear()
+
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(shingles(text, size))
+                waiting += len(held[-1])
+                if waiting > GATHER:
+                    add()
+                    waiting = 0
+        if held:
+            add()
+            yield pd.DataFrame({"slice": range(slices), "counts": [zlib.compress(part.tobytes(), 1) for part in np.split(total, slices)]})
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(COUNTERS // slices, dtype=np.uint64)
+        for part in group["counts"]:
+            total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
+        return pd.DataFrame({"slice": group["slice"].iloc[:1], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
+
+    parts = docs.select("text").where("text is not null").mapInPandas(count, "slice int, counts binary")
+    found = parts.groupBy("slice").applyInPandas(add_up, "slice int, counts binary").collect()
+    if not found:
+        return np.zeros(COUNTERS, dtype=np.uint32)
+    return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(found, key=lambda r: r["slice"])])
 
 
 def _first_of_equal(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,10 +117,11 @@ def _clusters(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Clusters that hold every similar pair: node (key of a set) and root."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = spark.sparkContext.broadcast(shingle_counts(docs, size))
     row = np.dtype([("low", "<u4"), ("high", "u1"), ("owner", "<u4")])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = Parts(threshold)
+        classes = SizeClasses(threshold)
         held: list[tuple[np.ndarray, int]] = []
 
         def pack() -> pd.DataFrame:
@@ -122,7 +148,7 @@ def _clusters(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text, size)
                 if len(found):
-                    held.append((parts.signatures(found), set_key(found)))
+                    held.append((classes.signatures(found, common.value), set_key(found)))
                     count += len(held[-1][0])
                     if count > GATHER:
                         yield pack()
@@ -257,8 +283,8 @@ def _grouped(docs: DataFrame, size: int, threshold: float | str) -> DataFrame:
 
     @F.pandas_udf(IntegerType())
     def size_class(sizes: pd.Series) -> pd.Series:
-        parts = Parts(limit)
-        return sizes.map(parts.size_class)
+        classes = SizeClasses(limit)
+        return sizes.map(classes.size_class)
 
     # a set meets those of its own size class and of the next one, never the whole cluster
     blocks = members.withColumn("own", size_class("n")).withColumn("block", F.explode(F.array("own", F.col("own") - 1)))
