@@ -1,8 +1,9 @@
 """Remembered encodings of the space-separated chunks of texts.
 
 Byte-pair tokenizers split a text before they merge anything, and they always
-split in front of a single space between two visible characters, and between a
-letter or digit and the marks after it.  A text can therefore be encoded chunk by
+split in front of a single space between two visible characters, and between an
+ASCII letter or digit and the marks after it.  (Other letters may be rewritten as a letter
+and a mark that belongs to the marks behind.)  A text can therefore be encoded chunk by
 chunk, and since most chunks of a corpus repeat, each Python worker encodes a chunk
 once and looks it up afterwards.
 """
@@ -48,7 +49,7 @@ class ChunkEncoder:
         """Ids of chunks not known yet; those with marks at the end are put together from both parts."""
         new = {k: self.older[k] for k in missing & self.older.keys()}
         missing = missing - new.keys()
-        cores = {k: core for k in missing if (core := k.rstrip(_MARKS)) != k and core[-1:].isalnum()}
+        cores = {k: core for k in missing if (core := k.rstrip(_MARKS)) != k and core[-1:].isascii() and core[-1:].isalnum()}
         known, older = self.known, self.older
         ends = {k[len(core):] for k, core in cores.items()}
         encode = [k for k in {*missing, *cores.values()} - cores.keys() if k not in known and k not in older]

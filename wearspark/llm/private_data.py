@@ -27,7 +27,7 @@ BASE_KINDS = {
 }
 #: Kinds that only the classifier can add: values like access keys, and long numbers.
 ADDED_KINDS = {
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,64}[0-9])(?=[0-9_-]{0,64}[A-Za-z])[A-Za-z0-9_-]{16,}+(?!@|\.[A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+(?!@|\.[A-Za-z0-9])",
     "number": r"(?<![0-9.-])[0-9]{9,19}+(?![0-9]|[.-][A-Za-z0-9])",
 }
 KINDS = {**BASE_KINDS, **ADDED_KINDS}
@@ -76,7 +76,7 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``found``: the candidate spans of each text with kind, start, end, value and the text before it.
+    """Add ``_found``: the candidate spans of each text with kind, start, end, value and the text before it.
 
     Offsets count code points from 0, the end exclusive.
     """
@@ -104,7 +104,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,context:string>>")
     all_spans = F.concat(*[F.coalesce(spans(kind), empty) for kind in KINDS])
-    return matched.select(*[F.col(c) for c in docs.columns], all_spans.alias("found"))
+    return matched.select(*[F.col(c) for c in docs.columns], all_spans.alias("_found"))
 
 
 def votes(kind: Column, value: Column, context: Column) -> dict[str, Column]:
@@ -177,11 +177,11 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
 
     A span has start, rank (place of its kind in KINDS), end and kind.  Base kinds
     always count; the classifier adds spans of the other kinds that don't overlap them.
-    Null and empty texts have no spans.  A column already named ``spans`` or ``found``
-    is replaced.
+    Null and empty texts have no spans.  A column already named ``spans`` is
+    replaced.
     """
-    found = candidates(docs.drop("found", "spans"), text)
-    weights = train(found.select(F.explode("found").alias("x")))
+    found = candidates(docs.drop("spans"), text)
+    weights = train(found.select(F.explode("_found").alias("x")))
 
     def keep(x: Column) -> Column:
         score = reduce(lambda a, b: a + b, [F.lit(weights.get("", 0.0)), *[F.lit(weights.get(n, 0.0)) * c for n, c in _features(x).items()]])
@@ -191,12 +191,12 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
         rank = F.array_position(F.array(*map(F.lit, KINDS)), x["kind"]).cast("int")
         return F.struct(x["start"].alias("start"), rank.alias("rank"), x["end"].alias("end"), x["kind"].alias("kind"))
 
-    base = F.filter("found", lambda x: x["kind"].isin(*BASE_KINDS))
-    added = F.filter("found", lambda x: ~x["kind"].isin(*BASE_KINDS) & keep(x) & ~F.exists(
+    base = F.filter("_found", lambda x: x["kind"].isin(*BASE_KINDS))
+    added = F.filter("_found", lambda x: ~x["kind"].isin(*BASE_KINDS) & keep(x) & ~F.exists(
         base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
     spans = F.array_sort(F.transform(F.concat(base, added), as_span))
-    return found.withColumn("spans", F.when(F.size("found") > 0, spans).otherwise(
-        F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))).drop("found")
+    return found.withColumn("spans", F.when(F.size("_found") > 0, spans).otherwise(
+        F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))).drop("_found")
 
 
 def mask(docs: DataFrame, text: str = "text", spans: str = "spans") -> DataFrame:

@@ -90,18 +90,18 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     docs = docs.drop("removed")
     digests = F.pandas_udf(lambda texts: texts.map(lambda t: read_runs(t, min_words).digests), ArrayType(LongType()))
     runs = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(digests("text")).alias("at", "digest"))
+        "doc_id", F.xxhash64("text").alias("_text_version"), F.posexplode(digests("text")).alias("at", "digest"))
     shared = runs.groupBy("digest").agg(F.min("doc_id").alias("kept_by"), F.max("doc_id").alias("last")).where("kept_by < last")
-    hits = runs.join(shared.drop("last"), "digest").where("kept_by < doc_id").groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("at", "kept_by")).alias("hits"))
-    marked = docs.withColumn("version", F.xxhash64("text")).join(hits, ["doc_id", "version"], "left")
+    hits = runs.join(shared.drop("last"), "digest").where("kept_by < doc_id").groupBy("doc_id", "_text_version").agg(
+        F.collect_set(F.struct("at", "kept_by")).alias("_text_hits"))
+    marked = docs.withColumn("_text_version", F.xxhash64("text")).join(hits, ["doc_id", "_text_version"], "left")
     place, columns = docs.columns.index("text"), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_by", pa.int64())]))
         for batch in small_batches(batches):
             texts, removed = [], []
-            for text, hit in zip(batch["text"].to_pylist(), batch["hits"].to_pylist(), strict=True):
+            for text, hit in zip(batch["text"].to_pylist(), batch["_text_hits"].to_pylist(), strict=True):
                 spans = repeated_spans(read_runs(text, min_words), {h["at"]: h["kept_by"] for h in hit}) if hit else []
                 bounds = [0, *(x for start, end, _ in spans for x in (start, end)), len(text or "")]
                 texts.append("".join([text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)]) if spans else text)
@@ -112,4 +112,4 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     span = StructType([StructField(name, LongType()) for name in ("start", "end", "kept_by")])
     schema = StructType([*docs.schema, StructField("removed", ArrayType(span))])
-    return marked.select(*columns, "hits").mapInArrow(cut, schema)
+    return marked.select(*columns, "_text_hits").mapInArrow(cut, schema)

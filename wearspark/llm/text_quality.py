@@ -155,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", most_rows:
     sample = once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
     features = F.pandas_udf(lambda texts: texts.map(text_features), ArrayType(IntegerType()))
     # at most most_rows pairs of numbers
-    found = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "y", F.xxhash64("text").alias("version"), features("text").alias("f")).toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "y", F.xxhash64("text").alias("version"), features("text").alias("f")).toArrow()
     order = pc.sort_indices(found, [("doc_id", "ascending"), ("version", "ascending")]).to_pylist()
     rows = [row.values.to_numpy() for column in found["f"].chunks for row in column]  # views, not copies
     return fit([rows[i] for i in order], found["y"].to_numpy()[order] == 1)
