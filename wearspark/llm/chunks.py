@@ -34,7 +34,7 @@ class ChunkEncoder:
     ``spaced`` a chunk keeps the space in front of it; without, spaces carry no ids.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, limit: int = 150_000):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, limit: int = 100_000):
         self.encode_new, self.spaced, self.limit = encode_new, spaced, limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -69,7 +69,7 @@ class ChunkEncoder:
         for text in texts:
             group.append(self._keys(text or ""))
             size += len(text or "")
-            if size > 4_000_000:
+            if size > 1_000_000:
                 out += self._encode_group(group)
                 group, size = [], 0
         return out + self._encode_group(group)
