@@ -57,3 +57,14 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, tmp_path):
     samples.repartition(3).write.parquet(str(tmp_path / "heart_rate_seconds.parquet"))
     summary = run_heart_rate_daily_stream(spark, str(tmp_path), str(tmp_path / "state")).toPandas()
     assert len(summary) == 1
+
+
+def test_goal_documents_are_whole_and_save_times_may_have_fractions_or_zones(spark):
+    bodies = ['{"steps": 5000}', '{"steps": 5000}]', '{"steps": 5000}] junk', '{"steps": 5000},{"steps": 1}', None]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "id long, body string")
+    assert {r.id: r.steps for r in goals.resolve_goals(docs, docs).collect()} == {0: 5000, 1: 10000, 2: 10000, 3: 10000, 4: 10000}
+    times = ["2025-03-05T10:11:12.5", "2025-03-05T10:11:12Z", "2025-03-05T10:11", "2025-03-05T10:11:12+02:00", "2025-03-05", "2025-02-30T10:11:12", "soon"]
+    edits = spark.createDataFrame([(i, t, "x") for i, t in enumerate(times)], "id long, saved_at string, body string")
+    found = {r.id: str(r.saved_at) for r in goals.goals_upsert(docs.where("false"), edits).collect()}
+    assert found == {0: "2025-03-05 10:11:12.500000", 1: "2025-03-05 10:11:12", 2: "2025-03-05 10:11:00", 3: "2025-03-05 10:11:12",
+                     4: "2025-03-05 00:00:00"}

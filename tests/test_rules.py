@@ -346,7 +346,7 @@ def test_insight_messages_skip_missing_sleep_and_heart_rate(spark):
     days = spark.createDataFrame([(1, 1000)], "id bigint, calories bigint")
     out = coaching.daily_insights(scored, days).collect()
     codes = {(r.kind, r.code) for r in out}
-    assert ("a", "steps_goal") in codes and ("a", "mvpa_goal") in codes and ("a", "calories_high") in codes
+    assert {("achievement", code) for code in ("steps_goal", "mvpa_goal", "calories_high")} <= codes
     assert not any(r.topic in ("sleep", "efficiency", "heart_rate") for r in out)
     seqs = sorted(r.seq for r in out if r.kind == "summary")
     assert seqs == list(range(1, len(seqs) + 1))
