@@ -1,31 +1,75 @@
-"""Small example pages whose main text is labelled, made up for training the block classifier.
+"""Labelled example pages, made up by rule for training the block classifier.
 
 Blocks inside an element with the attribute ``keep`` belong to the main text.
+Only lengths, links and elements matter to the classifier, so every word is "word".
 """
 
-LONG, MIDDLE, SHORT, LINE = ("word " * n for n in (60, 25, 9, 3))
-_MENU = "".join(f"<li><a href='/{i}'>item {i}</a></li>" for i in range(5))
-
-EXAMPLE_PAGES = [
-    # an article element between a menu, an advert and a footer
-    f"<nav><ul>{_MENU}</ul></nav><div class='ad'>{SHORT}</div><article keep><h1>{SHORT}</h1><p>{LONG}</p><p>{LINE}</p>"
-    f"<p>{MIDDLE}</p></article><footer>{SHORT}</footer>",
-    f"<header><a href='/'>home</a><p>{LINE}</p></header><article keep><h1>{LINE}</h1><p>{LINE}</p><p>{LINE}</p></article>"
-    f"<aside><h3>{LINE}</h3><p>{MIDDLE}</p></aside><footer>{MIDDLE}</footer>",
-    # reader comments and a form inside the article
-    f"<main><div keep><h1>{SHORT}</h1><p>{LONG}</p><p>{SHORT}</p></div><div class='comments'><p>{MIDDLE}</p><p>{LONG}</p></div>"
-    f"<form><p>{SHORT}</p></form></main>",
-    f"<article><div keep><p>{SHORT}</p><p>{LONG}</p><ul><li>{LINE}</li><li>{SHORT}</li></ul></div>"
-    f"<section id='comments'><p>{LONG}</p></section><div class='related'><a href='/x'>{SHORT}</a></div></article>",
-    # no landmark at all: text density decides
-    f"<div><a href='/a'>{LINE}</a> <a href='/b'>{LINE}</a></div><div keep><h2>{SHORT}</h2><p>{LONG}</p><p>{MIDDLE}</p>"
-    f"<p>{SHORT}</p><p>{LONG}</p></div><div><a href='/c'>{LINE}</a></div><div>{LINE}</div>",
-    f"<table><tr><td>{LINE}</td></tr></table><div keep><p>{LONG}</p><p>{LONG}</p></div><div><a href='/d'>{SHORT}</a> {LINE}</div>",
-    f"<div keep><p>{MIDDLE}</p><p>{MIDDLE}</p></div><ul>{_MENU}</ul><p>{LINE}</p>",
-    f"<div keep><p>{MIDDLE}</p></div>",
-    # notices and banners with long text
-    f"<div class='cookie-notice'><p>{LONG}</p></div><div id='sidebar'><p>{LONG}</p></div><article keep><p>{LONG}</p></article>"
-    f"<div class='newsletter'><p>{MIDDLE}</p></div>",
-    # an article that quotes many links
-    f"<article keep><p>{SHORT}<a href='/e'>{SHORT}</a></p><p><a href='/f'>{LINE}</a></p><p>{LONG}</p></article><footer><a href='/g'>{LINE}</a></footer>",
-]
+from __future__ import annotations
+
+from random import Random
+
+
+def _words(count: int) -> str:
+    return " ".join(["word"] * count)
+
+
+def _links(random: Random, element: str) -> str:
+    """A row of links, each a block of its own unless the element is empty."""
+    opened, closed = (f"<{element}>", f"</{element}>") if element else ("", " ")
+    return "".join(f"{opened}<a href='/'>{_words(random.randint(1, 9))}</a>{closed}" for _ in range(random.randint(3, 8)))
+
+
+def _menu(random: Random) -> str:
+    return random.choice([
+        "", f"<nav><ul>{_links(random, 'li')}</ul></nav>", f"<div>{_links(random, '')}</div>", f"<ul>{_links(random, 'li')}</ul>",
+        f"<header><p>{_words(4)}</p>{_links(random, '')}</header>",
+        f"<ul>{_links(random, 'li')}</ul><p>{_words(random.randint(1, 7))}</p><ul>{_links(random, 'li')}</ul>", f"<table><tr>{_links(random, 'td')}</tr></table>",
+    ])
+
+
+def _beside(random: Random) -> str:
+    """Adverts, notices, sidebars and reader comments, which can be as long as an article."""
+    name = random.choice(["ad", "cookie-notice", "sidebar", "comments", "newsletter"])
+    text = f"<p>{_words(random.randint(2, 90))}</p>" * random.randint(1, 3)
+    return random.choice(["", f"<div class='{name}'>{text}</div>", f"<aside>{text}</aside>"])
+
+
+def _article(random: Random) -> str:
+    """Headings, paragraphs of every length, lists and quoted links; sometimes one short line alone."""
+    if random.random() < 0.1:
+        return f"<div>{_words(random.randint(2, 12))}</div>"
+    parts = [f"<h1>{_words(random.randint(1, 14))}</h1>"] if random.random() < 0.7 else []
+    for _ in range(random.choice([1, 1, 2, 4, 7, 10])):
+        words = random.choice([random.randint(1, 7), random.randint(8, 30), random.randint(20, 120), random.randint(20, 120)])
+        parts.append(random.choice([
+            f"<p>{_words(words)}</p>", f"<p>{_words(words)}</p>", f"<p>{_words(words)} <a href='/'>{_words(3)}</a></p>",
+            f"<div>{_words(words + 12)}</div>", f"<h2>{_words(random.randint(1, 8))}</h2><p>{_words(words)}</p>",
+            f"<ul><li>{_words(words)}</li><li>{_words(random.randint(1, 12))}</li></ul>",
+        ]))
+    return "".join(parts)
+
+
+def _end(random: Random) -> str:
+    """What follows an article: more links, buttons without links, lines about the site."""
+    return random.choice([
+        "", f"<footer><p>{_words(random.randint(2, 40))}</p></footer>", f"<ul>{_links(random, 'li')}</ul>",
+        f"<div>{_links(random, '')}</div><div>{_words(random.randint(1, 6))}</div>", f"<div>{_words(random.randint(1, 8))}</div>",
+        f"<p>{_words(random.randint(1, 4))}</p><ul>{_links(random, 'li')}</ul><p>{_words(random.randint(1, 7))}</p>",
+        f"<div>{_words(2)} <a href='/'>{_words(random.randint(3, 6))}</a></div>",
+    ])
+
+
+def example_pages(count: int = 400, seed: int = 11) -> list[str]:
+    """Pages whose article has a landmark or none, between other parts of a page; the same pages for the same arguments."""
+    random = Random(seed)
+    pages = []
+    for _ in range(count):
+        text = _article(random)
+        last = random.choice(["", f"<p><a href='/'>{_words(5)}</a></p>", f"<div>{_words(random.randint(1, 9))}</div>"])
+        body = random.choice([
+            f"<article keep>{text}{last}</article>", f"<article keep>{last}{text}{last}</article>",
+            f"<main><div keep>{text}</div>{random.choice(['', '<ul>' + _links(random, 'li') + '</ul>'])}</main>",
+            f"<div keep>{text}</div>", f"<div keep>{text}</div>", f"<table><tr><td keep>{text}</td></tr></table>",
+        ])
+        pages.append(_menu(random) + _beside(random) + body + _beside(random) + _end(random))
+    return pages
