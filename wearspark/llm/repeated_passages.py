@@ -1,9 +1,9 @@
-"""Removal of passages that repeat across documents.
+"""Removal of passages that repeat, across documents and inside them.
 
 Texts are cut into lines, and lines further after words whose hash is lowest among
 their neighbours, so that a passage pasted into another line is cut at the same words.
 The shortest runs of such units that are long enough to be a passage are hashed, and
-digests are grouped over all documents.  The document with the smallest doc_id keeps
+digests are grouped over all documents.  The first occurrence by doc_id and place keeps
 a repeated run; elsewhere the words it covers are removed.
 """
 
@@ -62,35 +62,59 @@ def read_runs(text: str | None, min_words: int) -> Runs:
     return Runs(hash_runs(words.hashes, first[begin], last[end]).view(np.int64), bounds[begin], bounds[end + 1])
 
 
-def repeated_spans(runs: Runs, kept_by: dict[int, int]) -> list[tuple[int, int, int]]:
+def first_places(digests: np.ndarray) -> np.ndarray:
+    """For each run of a text, the place of the first run with its digest."""
+    _, first, group = np.unique(digests, return_index=True, return_inverse=True)
+    return first[group]
+
+
+def repeated_spans(runs: Runs, kept_by: dict[int, int], doc_id: int) -> list[tuple[int, int, int]]:
     """Start, end and keeping document of each stretch of text that repeated runs cover.
 
-    ``kept_by`` has the document that keeps each repeated run, by the run's place.
+    ``kept_by`` has the earlier document that keeps a run, by the run's first place in this
+    text.  Other runs are kept by their first place here.  A later one that overlaps it loses
+    only what lies behind it, so each removed word has an earlier copy that stays.
     """
-    spans: list[tuple[int, int, int]] = []
-    for at in sorted(kept_by):
+    first = first_places(runs.digests)
+    found = []
+    for at in np.flatnonzero((first < np.arange(len(first))) | np.isin(first, list(kept_by))).tolist():
+        origin = int(first[at])
         start, end = int(runs.starts[at]), int(runs.ends[at])
+        if origin not in kept_by:
+            start = max(start, int(runs.ends[origin]))
+        if start < end:
+            found.append((start, end, kept_by.get(origin, doc_id)))
+    spans: list[tuple[int, int, int]] = []
+    for start, end, keeper in sorted(found):
         if spans and start <= spans[-1][1]:
             spans[-1] = (spans[-1][0], max(end, spans[-1][1]), spans[-1][2])
         else:
-            spans.append((start, end, kept_by[at]))
+            spans.append((start, end, keeper))
     return spans
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """Remove from each text the runs of at least ``min_words`` words that an earlier document has.
+    """Remove from each text the runs of at least ``min_words`` words that came before.
 
-    Earlier means a smaller doc_id; repetition inside one document stays.  A passage
-    loses the units that lie wholly inside it, so a few words at either end can remain.
+    Before means in a document with a smaller doc_id, or further up in the same text.  A passage
+    loses the units that lie wholly inside it, so a few words at either end can remain; a
+    line that repeats up to three words over and over is one unit and stays.
     Adds ``removed``: start and end (code points in the original text) of each run, and
-    kept_by, the doc_id that keeps its first run.  Null texts stay null; documents
+    kept_by, the doc_id that keeps its first run, which can be its own.  Null texts stay null; documents
     without doc_id stay as they are; rows that repeat a doc_id count as one document.  A
     column already named ``removed`` is replaced.
     """
     docs = docs.drop("removed")
-    digests = F.pandas_udf(lambda texts: texts.map(lambda t: read_runs(t, min_words).digests), ArrayType(LongType()))
+
+    def first_digests(text: str) -> list[int | None]:
+        """The digest of each run, null where the text had it before."""
+        found = read_runs(text, min_words).digests
+        again = first_places(found) < np.arange(len(found))
+        return np.where(again, None, found) if again.any() else found
+
+    digests = F.pandas_udf(lambda texts: texts.map(first_digests), ArrayType(LongType()))
     runs = docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("_text_version"), F.posexplode(digests("text")).alias("at", "digest"))
+        "doc_id", F.xxhash64("text").alias("_text_version"), F.posexplode(digests("text")).alias("at", "digest")).where("digest is not null")
     shared = runs.groupBy("digest").agg(F.min("doc_id").alias("kept_by"), F.max("doc_id").alias("last")).where("kept_by < last")
     hits = runs.join(shared.drop("last"), "digest").where("kept_by < doc_id").groupBy("doc_id", "_text_version").agg(
         F.collect_set(F.struct("at", "kept_by")).alias("_text_hits"))
@@ -101,8 +125,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_by", pa.int64())]))
         for batch in small_batches(batches):
             texts, removed = [], []
-            for text, hit in zip(batch["text"].to_pylist(), batch["_text_hits"].to_pylist(), strict=True):
-                spans = repeated_spans(read_runs(text, min_words), {h["at"]: h["kept_by"] for h in hit}) if hit else []
+            for doc_id, text, hits in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "_text_hits")), strict=True):
+                kept_by = {hit["at"]: hit["kept_by"] for hit in hits or []}
+                spans = repeated_spans(read_runs(text, min_words), kept_by, doc_id) if text and doc_id is not None else []
                 bounds = [0, *(x for start, end, _ in spans for x in (start, end)), len(text or "")]
                 texts.append("".join([text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)]) if spans else text)
                 removed.append([{"start": a, "end": b, "kept_by": doc} for a, b, doc in spans])
