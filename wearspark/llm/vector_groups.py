@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from wearspark.llm.components import connected_components
 from wearspark.llm.token_streams import written
-from wearspark.llm.vectors import as_matrix, is_usable, one_per_id
+from wearspark.llm.vectors import as_matrix, is_usable, one_per_id, spread_groups
 
 #: Rows on either side of one comparison.
 HOME_ROWS, MEMBER_ROWS = 2048, 4096
@@ -101,7 +101,8 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93, pivots: int = 8) ->
                              "b": np.concatenate([own["node"].to_numpy()[found], nodes[roots[linked]]]),
                              "n": np.concatenate([partners[found], np.zeros(len(linked), dtype=np.int64)])})
 
-    links = written(homes.union(members.select(homes.columns)).groupBy(*cell, "a", "b").applyInPandas(compare, "a long, b long, n long"))
+    rows = spread_groups(homes.union(members.select(homes.columns)), *cell, "a", "b")
+    links = written(rows.groupBy(*cell, "a", "b").applyInPandas(compare, "a long, b long, n long"))
     roots = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     groups = distinct.join(counts, "node", "left").join(roots, "node", "left").select(

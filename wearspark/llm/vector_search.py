@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearspark.llm.token_streams import written
-from wearspark.llm.vectors import as_matrix, is_usable, one_per_id
+from wearspark.llm.vectors import as_matrix, is_usable, one_per_id, spread_groups
 
 BITS = 20
 #: Vectors of one forest, and queries that search it in one task.
@@ -113,6 +113,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 20, trees
         forest = HashForest(as_matrix(own["embedding"]), trees)
         return nearest_rows(forest, own["vec_id"].to_numpy(), as_matrix(asked["embedding"]), asked["vec_id"].to_numpy(), count, share)
 
-    found = rows.union(queries).groupBy("length", "block", "part").applyInPandas(search, "query_id long, vec_id long, score double")
+    group = ["length", "block", "part"]
+    found = spread_groups(rows.union(queries), *group).groupBy(*group).applyInPandas(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

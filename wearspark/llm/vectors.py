@@ -23,3 +23,12 @@ def is_usable(embedding: Column) -> Column:
 def as_matrix(embeddings: pd.Series) -> np.ndarray:
     """Vectors of one length as rows in double precision."""
     return np.stack(embeddings.to_list()).astype(np.float64)
+
+
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal groups of rows to as many tasks as the session shuffles to.
+
+    Groups of vectors are small in bytes but long to compare, so adaptive execution,
+    which merges partitions by their bytes, would put all of them in one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
