@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GOAL_NAMES = ["steps", "active_minutes", "sleep_hours", "sleep_efficiency", "calories", "health_score"]
+from wearspark.sources.goals import DEFAULT_GOALS
+
+GOAL_NAMES = list(DEFAULT_GOALS)
 
 KINDS = ["summary", "achievement", "suggestion"]
 
@@ -95,14 +97,9 @@ def daily_insights(merged_scored: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def goal_progress(merged_scored: DataFrame, goals: DataFrame) -> DataFrame:
-    """Each user-day's progress toward the user's six goals, clamped to 0..100.
-
-    0 when the value or the target is missing or the target is not positive.
-    """
-    targets = goals.select("id", *[F.col(g).cast("double").alias(f"target_{g}") for g in GOAL_NAMES])
-    d = merged_scored.join(targets, "id", "inner")
-    values = {
+def goal_values() -> dict[str, F.Column]:
+    """What a user-day achieved toward each goal."""
+    return {
         "steps": F.col("steps").cast("double"),
         "active_minutes": (F.col("very_active_minutes") + F.col("fairly_active_minutes")).cast("double"),
         "sleep_hours": F.col("total_minutes_asleep") / 60.0,
@@ -110,6 +107,16 @@ def goal_progress(merged_scored: DataFrame, goals: DataFrame) -> DataFrame:
         "calories": F.col("calories").cast("double"),
         "health_score": F.col("health_score"),
     }
+
+
+def goal_progress(merged_scored: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each user-day's progress toward the user's six goals, clamped to 0..100.
+
+    0 when the value or the target is missing or the target is not positive.
+    """
+    targets = goals.select("id", *[F.col(g).cast("double").alias(f"target_{g}") for g in GOAL_NAMES])
+    d = merged_scored.join(targets, "id", "inner")
+    values = goal_values()
     rows = F.explode(F.array(*[
         F.struct(F.lit(g).alias("goal"), values[g].alias("value"), F.col(f"target_{g}").alias("target"))
         for g in GOAL_NAMES
@@ -122,6 +129,32 @@ def goal_progress(merged_scored: DataFrame, goals: DataFrame) -> DataFrame:
     return out.withColumn("progress", progress)
 
 
+def weekly_digest(scored: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each user's week: day count, averages, change of steps since the week before, and goals met.
+
+    ``goals`` holds the goals of a user by the day they came into force
+    (``goals_over_time``); every day is held against those valid on it, and days before
+    the first of them against the defaults.  ``goals_met`` counts pairs of day and goal.
+    ``steps_change`` is NULL unless both calendar weeks have an average.
+    """
+    # days and changes of goals form one time line a user, which is as long as the calendar at most
+    changes = goals.select("id", F.coalesce("valid_from", F.lit("0001-01-01").cast("date")).alias("date"),
+                           F.struct(*[F.col(g).cast("double").alias(g) for g in GOAL_NAMES]).alias("goals"))
+    values = F.struct(*[v.alias(g) for g, v in goal_values().items()])
+    line = scored.select("id", "date", values.alias("values")).unionByName(changes, allowMissingColumns=True)
+    so_far = Window.partitionBy("id").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    defaults = F.struct(*[F.lit(float(DEFAULT_GOALS[g])).alias(g) for g in GOAL_NAMES])
+    days = line.withColumn("goals", F.coalesce(F.last("goals", ignorenulls=True).over(so_far), defaults)).where("values IS NOT NULL")
+    met = sum(F.when((F.col(f"values.{g}") >= F.col(f"goals.{g}")) & (F.col(f"goals.{g}") > 0), 1).otherwise(0) for g in GOAL_NAMES)
+    weeks = days.groupBy("id", F.trunc("date", "week").alias("week_start")).agg(
+        F.count("*").alias("days"), F.avg("values.steps").alias("avg_steps"), F.avg("values.sleep_hours").alias("avg_hours_asleep"),
+        F.avg("values.health_score").alias("avg_health_score"), F.sum(met).alias("goals_met"))
+    in_order = Window.partitionBy("id").orderBy("week_start")
+    follows = F.lag("week_start").over(in_order) == F.date_sub("week_start", 7)
+    return weeks.select("id", "week_start", "days", "avg_steps", "avg_hours_asleep", "avg_health_score",
+                        F.when(follows, F.col("avg_steps") - F.lag("avg_steps").over(in_order)).alias("steps_change"), "goals_met")
+
+
 def health_components(scores: DataFrame, date=None) -> DataFrame:
     """The four component scores and the total as five rows for each user's chosen day (default latest)."""
     comps = ["steps_score", "activity_score", "sleep_score", "heart_rate_score", "health_score"]

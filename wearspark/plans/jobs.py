@@ -254,6 +254,12 @@ def goal_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return coaching.goal_progress(d.merged_scored, goal_docs.resolve_goals(daily.all_users([d.activity]), documents))
 
 
+def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's weeks with averages, the change since the week before and the goals met."""
+    d = _data(spark, data_dir)
+    return coaching.weekly_digest(d.scored, goal_docs.goals_over_time(d.raw("goal_files"), d.raw("goal_edits")))
+
+
 def health_components(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
     return coaching.health_components(daily.health_score(_data(spark, data_dir).merged), date)
 
