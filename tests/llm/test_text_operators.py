@@ -198,3 +198,23 @@ def test_quality_separates_unseen_texts(spark):
     scores = {r.doc_id: r.score for r in text_quality.score(docs, model).collect()}
     assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(200, 400))
     assert 0 <= model.score(text_quality.text_features(None)) <= 1
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_chunks_encode_odd_texts_like_the_library(name):
+    import random
+
+    from tokenizers import Tokenizer
+
+    from wearspark.llm.token_streams import _library_encoder
+
+    library = Tokenizer.from_file(tokenizer(name))
+    library.encode_special_tokens = True
+    encoder = _library_encoder(library.to_str())
+    encoder.limit = 2000  # so that older chunks are forgotten on the way
+    pick = random.Random(5)
+    signs = [*"abXY1.,'’ \n\r\t \x85\x1c-_Éİéßÿ́̇|Σσ中　א", " ", " ", "'s", "\n\n", "a\nb", ".\nThe", "word"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 14))) for _ in range(20000)]
+    expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    found = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts[at:at + 500])]
+    assert [list(memoryview(x).cast("I")) for x in found] == expected

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import compress
+from operator import not_
 
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: White space other than the space itself.
@@ -32,10 +34,13 @@ class ChunkEncoder:
 
     ``encode_new`` turns a list of chunk texts into the bytes of their ids.  With
     ``spaced`` a chunk keeps the space in front of it; without, spaces carry no ids.
+    ``line`` holds the ids of a line feed between two words if the tokenizer always splits
+    there; the words are then looked up apart.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, limit: int = 100_000):
-        self.encode_new, self.spaced, self.limit = encode_new, spaced, limit
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], spaced: bool, line: bytes | None = None,
+                 limit: int = 200_000):
+        self.encode_new, self.spaced, self.line, self.limit = encode_new, spaced, line, limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -45,10 +50,21 @@ class ChunkEncoder:
         keys[0] = "\n" + keys[0]
         return keys
 
+    def _lines(self, missing: set[str]) -> dict[str, list[str]]:
+        """Chunks that run over single line feeds, each with its parts; later parts are marked like first chunks."""
+        if self.line is None:
+            return {}
+        cut = {k: k[1:].split("\n") for k in missing if "\n" in k[1:]}
+        return {k: [k[0] + rows[0], *("\n" + row for row in rows[1:])] for k, rows in cut.items() if k[1:].split() == rows}
+
     def _learn(self, missing: set[str]) -> dict[str, bytes]:
         """Ids of chunks not known yet; those with marks at the end are put together from both parts."""
         new = {k: self.older[k] for k in missing & self.older.keys()}
         missing = missing - new.keys()
+        if lines := self._lines(missing):
+            rows = {row for rows in lines.values() for row in rows if row not in self.known}
+            new |= self._learn((missing - lines.keys()) | rows)
+            return new | {k: self.line.join([new[x] if x in new else self.known[x] for x in rows]) for k, rows in lines.items()}
         cores = {k: core for k in missing if (core := k.rstrip(_MARKS)) != k and core[-1:].isascii() and core[-1:].isalnum()}
         known, older = self.known, self.older
         ends = {k[len(core):] for k, core in cores.items()}
@@ -77,14 +93,13 @@ class ChunkEncoder:
     def _encode_group(self, group: list[list[str]]) -> list[bytes]:
         if len(self.known) > self.limit:
             self.older, self.known = self.known, {}
-        missing = set().union(*group).difference(self.known) if group else set()
         known = self.known
-        new = self._learn(missing)
-        long = {k: v for k, v in new.items() if len(k) > _KEEP_CHARS}
-        for k in long:
-            del new[k]
-        known.update(new)
-        if not long:
-            return [b"".join([known[k] for k in keys]) for keys in group]
-        return [b"".join([known[k] if len(k) <= _KEEP_CHARS else long[k] for k in keys]) for keys in group]
-
+        # chunks known to have no ids show up as gaps too, and stay empty
+        found = [list(map(known.get, keys)) for keys in group]
+        gaps = [list(compress(range(len(keys)), map(not_, ids))) for keys, ids in zip(group, found, strict=True)]
+        new = self._learn({keys[i] for keys, places in zip(group, gaps, strict=True) for i in places})
+        for keys, ids, places in zip(group, found, gaps, strict=True):
+            for i in places:
+                ids[i] = new.get(keys[i], b"")
+        known.update((k, v) for k, v in new.items() if len(k) <= _KEEP_CHARS)
+        return [b"".join(ids) for ids in found]

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ from wearspark.llm.batches import remembered, small_batches
 from wearspark.llm.chunks import ChunkEncoder
 from wearspark.session import work_dir
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 
 def written(table: DataFrame) -> DataFrame:
     """The table, written once to the session's shared work folder and read back."""
@@ -33,18 +38,56 @@ def written(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+#: Letters that no neighbour changes when a text is normalised, with the space in front of a word.
+_PLAIN_WORD = re.compile("[ A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff][A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
+
+class _Spelling(dict):
+    """How a tokenizer spells each character before it merges; filled on first use, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        text = chr(code)
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer:
+            text = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        self[code] = text
+        return text
+
+
 def _library_encoder(definition: str) -> ChunkEncoder:
+    """An encoder that asks the tokenizers library for new chunks.
+
+    Most new chunks are plain words.  They go straight to the library's merges, which
+    takes half the time, if the tokenizer keeps words whole.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    merge, spelling = tokenizer.model.tokenize, _Spelling(tokenizer)
 
-    def encode_new(texts: list[str]) -> list[bytes]:
+    def encode_any(texts: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    return ChunkEncoder(encode_new, spaced=encode_new([" a"]) != encode_new(["a"]))
+    def encode_word(word: str) -> bytes:
+        return array("I", [token.id for token in merge(word.translate(spelling))]).tobytes()
+
+    def encode_new(texts: list[str]) -> list[bytes]:
+        words = list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(encode_any([x for x, word in zip(texts, words, strict=True) if not word]))
+        return [encode_word(x) if word else next(others) for x, word in zip(texts, words, strict=True)]
+
+    samples = ["plain", " word", "camelCase", " UPPERCase", "\u00c9t\u00e9", " na\u00efveT\u00c9", "aVeryLongWordOfManyParts", " stra\u00dfe"]
+    whole_words = [encode_word(x) for x in samples] == encode_any(samples)
+    whole, start, line, end = encode_any(["a.\nb", "a.", "\n", "b"])
+    return ChunkEncoder(encode_new if whole_words else encode_any, spaced=encode_any([" a"]) != encode_any(["a"]),
+                        line=line if whole == start + line + end else None)
 
 
 def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, queue: str | None = None) -> DataFrame:
