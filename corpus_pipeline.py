@@ -42,7 +42,7 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all documents into training sequences that mirror the mixture of sources."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, remember=100_000)
 
 
 def _with_length(changed: DataFrame, docs: DataFrame) -> DataFrame:

@@ -94,19 +94,20 @@ def place(phases: list[Phase], queue: int, start: int, length: int, sequence: in
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence: int = 2048, window: int = 64 * 2048,
-         source: str = "source", shares: Mapping[str | None, float] | None = None) -> DataFrame:
+         source: str = "source", shares: Mapping[str | None, float] | None = None,
+         remember: int = 200_000) -> DataFrame:
     """Pack every document into sequences; returns one row for each piece, with its ids.
 
     Without ``shares`` every window mirrors the corpus, up to a sequence of each source: a
     source's share is its part of all tokens.  With them, sources not named have no share and come last.  Only the
     last sequence can be short of ``sequence`` tokens.  Null texts count as empty and
     still hold the end id; a null source is a source of its own.  The number of
-    sources must stay small enough for one row each in every task.
+    sources must stay small enough for one row each in every task.  ``remember`` is that of ``token_stream``.
 
     Columns: doc_id, source, start, length, doc_tokens, sequence_id, offset and ids
     (little-endian unsigned 32-bit integers).
     """
-    stream = written(token_stream(docs, tokenizer_path, end_id, queue=source))
+    stream = written(token_stream(docs, tokenizer_path, end_id, queue=source, remember=remember))
     parts = part_starts(stream).collect()  # one row for each partition and source in it
     names = sorted({r["queue"] for r in parts}, key=lambda x: (x is not None, x))
     index = {name: i for i, name in enumerate(names)}

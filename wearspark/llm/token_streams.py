@@ -90,10 +90,12 @@ def _library_encoder(definition: str) -> ChunkEncoder:
                         line=line if whole == start + line + end else None)
 
 
-def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, queue: str | None = None) -> DataFrame:
+def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, queue: str | None = None,
+                 remember: int = 200_000) -> DataFrame:
     """Encode documents in ascending doc_id order, an end id after each.
 
-    ``queue`` names a column whose values each have a stream of their own.  Returns
+    ``remember`` bounds the chunks in each memory of a worker; fewer take less space and more
+    time.  ``queue`` names a column whose values each have a stream of their own.  Returns
     doc_id, queue (null without one), part, before (tokens of the same queue earlier
     in the same part), n_tokens and ids.  A null text is an empty one; documents with
     the same doc_id follow each other by the hash of their text, so one repeated id
@@ -107,6 +109,7 @@ def token_stream(docs: DataFrame, tokenizer_path: str, end_id: int, queue: str |
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         encoder = remembered(key, lambda: _library_encoder(shared.value))
+        encoder.limit = remember
         end = np.array([end_id], dtype="<u4").tobytes()
         last, total = None, 0
         for batch in small_batches(batches):
