@@ -109,6 +109,16 @@ def test_similar_texts_equal_brute_force(spark, size, threshold):
     assert sorted(map(tuple, found.collect())) == brute_force_groups(rows, size, Fraction(threshold))
 
 
+def test_long_texts_with_single_common_phrases_form_no_clusters(spark):
+    rng = random.Random(6)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(40)) for i in range(1500)] * 2
+    rng.shuffle(phrases)
+    rows = [(i, " ".join(phrases[i::30])) for i in range(30)]
+    docs = spark.createDataFrame([*rows, (30, f"{rows[0][1]} more")], "doc_id long, text string")
+    clusters = similar_texts._clusters(docs, 3, Fraction("0.9")).collect()
+    assert len(clusters) == 2 and len({r.root for r in clusters}) == 1
+
+
 def test_a_near_copy_without_id_connects_others(spark):
     words = [f"w{i}" for i in range(200)]
     middle = [*words[:-15], *(f"x{i}" for i in range(15))]

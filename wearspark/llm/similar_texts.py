@@ -1,10 +1,12 @@
 """Exact Jaccard join of texts by their word shingles.
 
-All shingles are put in one order, rare ones first.  Two similar sets then share one of
-their first few shingles, which brings every such pair into one cluster.  Passages that
-many texts share come last in that order, so they connect nothing by themselves.
-How common a shingle is comes from a table of counters of fixed size; any order gives
-right results, a good one small clusters.  A cluster is joined exactly by inverted lists over the rarest shingles of each set: lists are
+Each set of shingles is dealt to small parts.  Two similar sets differ in fewer shingles
+than they have parts, so some parts are equal, which brings every such pair into one
+cluster.  A part holds several shingles, so texts that share one by chance stay apart, however
+long they are and however many there are.  Parts of passages that many texts share come
+last and connect nothing by themselves; which shingles are common comes from a table of counters
+of fixed size.  Any order gives right results, a good one small clusters.  A cluster is joined
+exactly by inverted lists over the rarest shingles of each set: lists are
 ordered by set size, so whole blocks are skipped by size and by position, and a
 set's answers follow where possible from those of a similar set compared before.
 Only links that connect something new are kept, so a group of copies never becomes
@@ -56,20 +58,40 @@ class SizeClasses:
             self.tops.append(max(low, floor(low / self.threshold)))
         return int(np.searchsorted(self.tops, size))
 
+    def most_changes(self, size: int, partner: int) -> int:
+        """The most shingles that only one of two similar sets of up to these sizes has."""
+        t = self.threshold
+        return (t.denominator - t.numerator) * (size + partner) // (t.denominator + t.numerator)
+
     def signatures(self, found: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Hashes of the rarest shingles of a set, as the smaller and as the larger one of a pair.
+        """Hashes of parts of a set, as the smaller and as the larger one of a pair; similar sets share one of them.
 
-        A set of n shingles shares at least threshold * n with a similar one, hence one of the others and one more.
+        Shingles are dealt to parts by their hash.  A shingle that only one of two sets has changes
+        one part, so all parts but ``most_changes`` are equal.  Of a set's parts, in an order that is the
+        same for all sets, one more than that is enough.  Parts with many rare shingles come first.
         """
-        n = len(found)
-        first = n + 1 + (-self.threshold.numerator * n) // self.threshold.denominator
-        order = np.argsort(common[found % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(32) | found >> np.uint64(32), kind="stable")
-        own, rare = self.size_class(n), found[order[:first]]
-        return np.concatenate([mix(rare ^ mix(np.array([c + 1], dtype=np.uint64))) for c in range(max(0, own - 1), own + 1)])
-
-
-def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles occur in the corpus, by counters that shingles share: as many numbers for any corpus."""
+        n, out = len(found), []
+        own = self.size_class(n)
+        weight = np.where(common[found % np.uint64(COUNTERS)], 1, 17)
+        mixed = mix(found)
+        for c in range(max(0, own - 1), own + 1):
+            self.size_class(self.tops[c] + 1)
+            most = self.most_changes(self.tops[c], self.tops[c + 1])
+            parts = (5 * most + 8) // 4 if most else 1
+            part = (found % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+            total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mixed[np.argsort(part, kind="stable")], dtype=np.uint64)])
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            content = total[ends] - total[np.concatenate([[0], ends[:-1]])]
+            hashes = mix(content ^ mix(np.arange(parts, dtype=np.uint64) << np.uint64(16) | np.uint64(c + 1)))
+            strength = np.minimum(np.bincount(part, weight, minlength=parts), 255).astype(np.uint64)
+            partner = self.tops[c] if c < own else min(self.tops[c + 1], n * self.threshold.denominator // self.threshold.numerator)
+            first = min(parts, self.most_changes(n, partner) + 1)
+            out.append(hashes[np.argsort((np.uint64(255) - strength) << np.uint64(56) | hashes >> np.uint64(8))[:first]])
+        return np.concatenate(out)
+
+
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Whether shingles occur more often than most, by counters that shingles share: as many values for any corpus."""
     slices = 64
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,8 +121,10 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     parts = docs.select("text").where("text is not null").mapInPandas(count, "slice int, counts binary")
     found = parts.groupBy("slice").applyInPandas(add_up, "slice int, counts binary").collect()
     if not found:
-        return np.zeros(COUNTERS, dtype=np.uint32)
-    return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(found, key=lambda r: r["slice"])])
+        return np.zeros(COUNTERS, dtype=bool)
+    counts = np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in sorted(found, key=lambda r: r["slice"])])
+    usual = counts.mean()
+    return counts > usual + 3 * np.sqrt(usual) + 2
 
 
 def _first_of_equal(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +141,7 @@ def _clusters(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Clusters that hold every similar pair: node (key of a set) and root."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    common = spark.sparkContext.broadcast(shingle_counts(docs, size))
+    common = spark.sparkContext.broadcast(common_shingles(docs, size))
     row = np.dtype([("low", "<u4"), ("high", "u1"), ("owner", "<u4")])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
