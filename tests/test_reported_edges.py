@@ -7,6 +7,7 @@ import pandas as pd
 
 from wearspark.operators import isolation_forest, ml, stats
 from wearspark.sources import goals
+from wearspark.sources.tables import RAW_SCHEMAS
 from wearspark.streaming.heart_rate import run_heart_rate_daily_stream
 
 
@@ -68,3 +69,12 @@ def test_goal_documents_are_whole_and_save_times_may_have_fractions_or_zones(spa
     found = {r.id: str(r.saved_at) for r in goals.goals_upsert(docs.where("false"), edits).collect()}
     assert found == {0: "2025-03-05 10:11:12.500000", 1: "2025-03-05 10:11:12", 2: "2025-03-05 10:11:00", 3: "2025-03-05 10:11:12",
                      4: "2025-03-05 00:00:00"}
+
+
+def test_many_small_sample_files_arrive_in_one_batch(spark, tmp_path):
+    # samples made up for the test
+    rows = [(1, f"2025-03-05 10:00:{i:02}", 60 + i, "a") for i in range(12)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["heart_rate_seconds"]).repartition(6).write.parquet(str(tmp_path / "heart_rate_seconds.parquet"))
+    summary = run_heart_rate_daily_stream(spark, str(tmp_path), str(tmp_path / "state")).collect()
+    assert [r.measurements for r in summary] == [12]
+    assert [x.name for x in (tmp_path / "state" / "daily_updates").iterdir()] == ["batch_id=0"]

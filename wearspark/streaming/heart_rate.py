@@ -47,16 +47,18 @@ class DailyHeartRateState:
 
 def run_heart_rate_daily_stream(spark: SparkSession, source_dir: str, state_root: str,
                                 file_glob: str = "heart_rate_seconds*.parquet",
-                                files_per_batch: int = 1) -> DataFrame:
+                                files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """Process every sample file, or folder of part files, available under ``source_dir`` and return the current daily summary.
 
     Runs the stream with an available-now trigger (restartable from its
-    checkpoint), then reads the maintained summary.
+    checkpoint), then reads the maintained summary.  A batch takes files of ``bytes_per_batch`` in
+    all, or ``files_per_batch`` files if that is given, so many small files don't make many batches.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     state = DailyHeartRateState(spark, state_root)
     stream = (
         spark.readStream.schema(RAW_SCHEMAS["heart_rate_seconds"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     )
     query = (
