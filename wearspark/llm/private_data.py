@@ -75,8 +75,8 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_found``: the candidate spans of each text with kind, start, end, value and the text before it.
+def candidates(docs: DataFrame, text: str = "text", out: str = "found") -> DataFrame:
+    """Add the column ``out``: the candidate spans of each text with kind, start, end, value and the text before it.
 
     Offsets count code points from 0, the end exclusive.
     """
@@ -104,7 +104,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,context:string>>")
     all_spans = F.concat(*[F.coalesce(spans(kind), empty) for kind in KINDS])
-    return matched.select(*[F.col(c) for c in docs.columns], all_spans.alias("_found"))
+    return matched.select(*[F.col(c) for c in docs.columns], all_spans.alias(out))
 
 
 def votes(kind: Column, value: Column, context: Column) -> dict[str, Column]:
@@ -180,7 +180,7 @@ def find_private_data(docs: DataFrame, text: str = "text", threshold: float = 0.
     Null and empty texts have no spans.  A column already named ``spans`` is
     replaced.
     """
-    found = candidates(docs.drop("spans"), text)
+    found = candidates(docs.drop("spans"), text, out="_found")
     weights = train(found.select(F.explode("_found").alias("x")))
 
     def keep(x: Column) -> Column:
