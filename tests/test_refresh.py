@@ -93,3 +93,12 @@ def test_weeks_with_many_parts_are_written_anew(spark, tmp_path):
     assert len(latest.layout[SAMPLES]["weeks"]["2025-03-03"]) == 2
     assert same(latest.read(HEART_DAYS), heart_rate_daily(latest.read(SAMPLES)))
     assert [(r.date, r.measurements) for r in latest.read(HEART_DAYS).collect()] == [(dt.date(2025, 3, 5), 5)]
+
+
+def test_counting_unreadable_times_parses_them_only_once(spark, tmp_path):
+    rows = [(1, "2025-03-03 10:00:00", 70, "a"), (1, "no time", 71, "a")]
+    spark.createDataFrame(rows, "id long, time string, value long, export_name string").write.parquet(str(tmp_path / "heart_rate_seconds.parquet"))
+    data = ExportData(spark, str(tmp_path), count_unparsed=True)
+    plan = data.samples._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("M/d/yyyy h:mm:ss a") == 1
+    assert data.samples.count() == 1 and data.unparsed["heart_rate_seconds"].get["rows"] == 1
