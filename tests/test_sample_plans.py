@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wearspark.operators import canonical, daily
 from wearspark.sources.tables import RAW_SCHEMAS
+from wearspark.sources.weekly import in_weeks
 
 
 def _samples(spark, folder):
@@ -18,3 +19,8 @@ def test_daily_summaries_of_raw_samples_take_one_shuffle_and_one_parse(spark, sf
     assert days._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     joined = spark.range(1).select("id", F.date_from_unix_date(F.col("id").cast("int")).alias("date")).join(days, ["id", "date"], "left")
     assert joined._jdf.queryExecution().optimizedPlan().toString().count("M/d/yyyy h:mm:ss a") == 1
+
+
+def test_samples_are_stored_by_week_without_another_shuffle(spark, sf001):
+    plan = in_weeks(_samples(spark, sf001), by_day=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

@@ -106,7 +106,7 @@ def build_daily_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         elif rule.raw not in HOURLY_TABLES:
             rows = rule.newest(rows)
         tables.write(rule.name, rule.finish(rows))
-    samples = tables.write(SAMPLES, d.samples)
+    samples = tables.write(SAMPLES, d.samples, by_day=True)
     tables.write(HEART_DAYS, daily.heart_rate_daily(samples))
     scored = tables.write(DAILY_TABLE, _scored_days(tables))
     tables.commit({name: _observed_rows(observation) for name, observation in d.unparsed.items()})

@@ -29,6 +29,12 @@ def weeks_in(df: DataFrame) -> set[str]:
     return {r.week for r in df.select(week_of("date").alias("week")).distinct().collect()}
 
 
+def in_weeks(rows: DataFrame, by_day: bool = False) -> DataFrame:
+    """Rows with their week, together in each task; rows that are dealt ``by_day`` stay in their tasks."""
+    weekly = rows.withColumn("week", F.date_sub("date", F.weekday("date")))
+    return weekly.sortWithinPartitions("week") if by_day else weekly.hint("rebalance", "week").sortWithinPartitions("week", "id", "date")
+
+
 class WeeklyTables:
     """The tables of one version; each has a ``date`` column."""
 
@@ -65,15 +71,15 @@ class NewVersion(WeeklyTables):
         super().__init__(spark, root, {t: {**held, "weeks": dict(held["weeks"])} for t, held in before.layout.items()} if before else {})
         self.version = processed.new_version_id()
 
-    def write(self, table: str, rows: DataFrame, replaced: set[str] | None = None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, replaced: set[str] | None = None, by_day: bool = False) -> DataFrame:
         """Write a table and read it back.
 
         ``replaced`` names the weeks whose earlier rows go; all other weeks keep theirs and get
-        ``rows`` in addition.  Without it the whole table is replaced.
+        ``rows`` in addition.  Without it the whole table is replaced.  Rows that are dealt and sorted ``by_day``
+        and user already are written as they lie, without another shuffle.
         """
         path = processed.version_path(self.root, self.version, table)
-        dealt = rows.withColumn("week", week_of("date")).hint("rebalance", "week")
-        dealt.sortWithinPartitions("week", "id", "date").write.mode("errorifexists").partitionBy("week").parquet(path)
+        in_weeks(rows, by_day).write.mode("errorifexists").partitionBy("week").parquet(path)
         written = [name.removeprefix("week=") for name in list_children(self.spark, path) if name.startswith("week=")]
         held = {} if replaced is None or table not in self.layout else self.layout[table]["weeks"]
         kept = {week: versions for week, versions in held.items() if week not in replaced}
