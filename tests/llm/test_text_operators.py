@@ -9,10 +9,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wearspark.llm import (
     byte_pairs, packing, page_text, private_data, repeated_passages, similar_texts, text_quality, token_files,
 )
+from wearspark.llm.key_filter import may_match
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "line\n\nbreaks \n x", "it's 12,5% — é🙂中", "x" * 9000, "ab " * 4000, "<|endoftext|> 's 's't"]
 DOCS = "doc_id long, text string, source string"
@@ -228,3 +230,13 @@ def test_remembered_chunks_encode_odd_texts_like_the_library(name):
     expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
     found = [x for at in range(0, len(texts), 500) for x in encoder.encode(texts[at:at + 500])]
     assert [list(memoryview(x).cast("I")) for x in found] == expected
+
+
+def test_only_texts_in_clusters_are_shuffled_to_the_joins(spark):
+    rows = [(i, f"text {i} of a table that has many of them") for i in range(2000)] + [(None, "no id"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("version", F.xxhash64("text"))
+    keys = docs.where("doc_id < 20 or doc_id is null").selectExpr("doc_id as id", "version as of")
+    asked = docs.where(may_match(keys, "id", "of")("doc_id", "version"))
+    assert asked.join(keys, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of"))).count() == 22
+    assert asked.count() < 30
+    assert docs.where(may_match(keys.where("false"), "id", "of")("doc_id", "version")).count() == 0

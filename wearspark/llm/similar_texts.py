@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from wearspark.llm.components import connected_components
+from wearspark.llm.key_filter import may_match
 from wearspark.llm.token_streams import written
 from wearspark.llm.words import mix, shingles
 
@@ -317,9 +318,11 @@ def _grouped(docs: DataFrame, size: int, threshold: float | str) -> DataFrame:
     # blocks of one set, or of the larger sets alone, have nothing to add
     dealt = blocks.join(pieces.where("sets > 1 and least = 0").drop("sets", "least"), ["root", "block"]).withColumn(
         "piece", F.pmod(F.xxhash64("key"), "pieces").cast("int"))
-    tasks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
-        F.col("doc_id").alias("id"), F.col("version").alias("of"), "root", "block", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+    tasks = written(dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).select(
+        F.col("doc_id").alias("id"), F.col("version").alias("of"), "root", "block", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")))
     bodies = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").where("text is not null")
+    # most texts are in no cluster and stay where they are
+    bodies = bodies.where(may_match(tasks, "id", "of")("doc_id", "version"))
     # equal texts without id would all meet in one task
     bodies = bodies.where("doc_id is not null").unionByName(bodies.where("doc_id is null").dropDuplicates(["version"]))
     texts = bodies.join(tasks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")))
@@ -357,8 +360,9 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, threshold: float | str =
         F.max(leads).alias("leads"), F.count("*").alias("n")).where("not leads or n > 1"))
     hashed = docs.withColumn("_version", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of"))
-    kept = hashed.join(rows, same, "left_anti")
+    asked = may_match(rows, "_id", "_of")("doc_id", "_version")  # only these texts are shuffled to the joins
+    kept = hashed.where(~asked).unionByName(hashed.where(asked).join(rows, same, "left_anti"))
     repeated = rows.where("leads")
     if not repeated.isEmpty():  # equal rows, of which one stays
-        kept = kept.unionByName(hashed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_version"]))
+        kept = kept.unionByName(hashed.where(asked).join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_version"]))
     return kept.select(*docs.columns)
